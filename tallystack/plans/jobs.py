@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystack.operators import clean, enrich, kpis, metrics, quality, reports, sql_kpis
+from tallystack.plans import layers
 from tallystack.plans.inputs import Inputs
-from tallystack.settings import DEFAULT_AS_OF
+from tallystack.plans.store import RunStore
+from tallystack.settings import DEFAULT_AS_OF, new_run_id, shared_dir
 
 # --- cleaning -------------------------------------------------------------
 
@@ -313,3 +315,70 @@ def dashboard_series(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
     top = kpis.top_customers_30d(i.silver_orders, i.clean_customers, keep_keys=True)
     return reports.dashboard_series(kpis.monthly_trends(i.silver_orders), kpis.regional_revenue(i.silver_orders), top)
 
+
+
+# --- stored runs ------------------------------------------------------------
+
+
+def run_store(spark: SparkSession, root: str | None = None, run_id: str | None = None) -> RunStore:
+    """A run store under ``root``, by default the ``runs`` folder of the shared checkpoint folder."""
+    return RunStore(spark, root or f"{shared_dir(spark)}/runs", run_id or new_run_id())
+
+
+def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Parse the landed files into bronze tables; one outcome row per file."""
+    run = layers.LayerRun(run_store(spark, root, run_id))
+    _, report = layers.bronze_from_landed(run, Inputs(spark, data_dir).landed)
+    return report.select("file_name", "file_kind", "status", "records")
+
+
+def silver_build(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Store bronze from the raw tables, then build and store the silver layer."""
+    i = Inputs(spark, data_dir, as_of)
+    run = layers.LayerRun(run_store(spark, root, run_id), as_of)
+    layers.run_layers(run, i.raw_customers, i.raw_orders, stop_after="silver")
+    return layers.silver_report(run.store)
+
+
+def gold_build(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = DEFAULT_AS_OF,
+    with_metrics: bool = True,
+    root: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Bronze and silver, then the gold layer; one row per gold dataset."""
+    i = Inputs(spark, data_dir, as_of)
+    run = layers.LayerRun(run_store(spark, root, run_id), as_of, with_metrics)
+    layers.run_layers(run, i.raw_customers, i.raw_orders)
+    return layers.gold_report(run.store)
+
+
+def end_to_end_run(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """All three layers, each from the stored previous one, with SQL KPIs; one row per main dataset."""
+    i = Inputs(spark, data_dir, as_of)
+    run = layers.LayerRun(run_store(spark, root, run_id), as_of)
+    layers.run_layers(run, i.raw_customers, i.raw_orders)
+    return layers.run_report(run.store)
+
+
+def layer_restart(
+    spark: SparkSession, data_dir: str, run_id: str, as_of: str = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    """Resume run ``run_id`` from its last committed layer; same rows as an uninterrupted run."""
+    return end_to_end_run(spark, data_dir, as_of, root, run_id)
+
+
+def sql_kpi_run(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Silver tables as SQL tables, the SQL KPIs, and their row-count reconciliation."""
+    i = Inputs(spark, data_dir, as_of)
+    run = layers.LayerRun(run_store(spark, root, run_id), as_of, with_metrics=False)
+    layers.run_layers(run, i.raw_customers, i.raw_orders)
+    return layers.sql_kpi_report(run.store)
