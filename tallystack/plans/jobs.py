@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystack.operators import clean, enrich, kpis, metrics, quality, reports, sql_kpis
+from tallystack.operators import clean, enrich, forecast, identity, kpis, metrics, quality, reports, sql_kpis
 from tallystack.plans import layers
 from tallystack.plans.inputs import Inputs
 from tallystack.plans.store import RunStore
 from tallystack.settings import DEFAULT_AS_OF, new_run_id, shared_dir
+from tallystack.sources import landed
 
 # --- cleaning -------------------------------------------------------------
 
@@ -382,3 +383,38 @@ def sql_kpi_run(
     run = layers.LayerRun(run_store(spark, root, run_id), as_of, with_metrics=False)
     layers.run_layers(run, i.raw_customers, i.raw_orders)
     return layers.sql_kpi_report(run.store)
+
+
+# --- identity and forecasting ------------------------------------------------
+
+
+def phone_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids linked directly or through chains of shared phones."""
+    return identity.phone_identity_clusters(Inputs(spark, data_dir).raw_customers)
+
+
+def monthly_revenue_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = 3, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Linear-trend revenue forecast for the months after the last complete one."""
+    return forecast.monthly_revenue_forecast(
+        kpis.monthly_trends(Inputs(spark, data_dir, as_of).silver_orders), horizon, as_of
+    )
+
+
+# --- landed files ------------------------------------------------------------
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of the landed customer CSV files, values as written."""
+    return landed.csv_scan(Inputs(spark, data_dir).landed)
+
+
+def xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order element of the well-formed landed order XML files."""
+    return landed.xml_scan(Inputs(spark, data_dir).landed)
+
+
+def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing required columns per landed file."""
+    return landed.required_columns(Inputs(spark, data_dir).landed)
