@@ -24,10 +24,6 @@ TIMESTAMP_PATTERN = (
     r"(?:\.([0-9]+))? ?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 )
 
-# Strict layout once the 'T' separator is made a space; the fraction takes 1-9 digits.
-_PARSE_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS][ ][XXX][XX]"
-
-
 def parse_decimal(raw: Column) -> Column:
     """Parse text to DECIMAL(18,4), rounding half up; anything else is null.
 
@@ -42,13 +38,13 @@ def parse_decimal(raw: Column) -> Column:
 def parse_utc_timestamp(raw: Column) -> Column:
     """Parse an ISO date-time text to a TIMESTAMP instant.
 
-    Without an offset the text is UTC; with one it is local time and is
-    converted. Impossible dates, bare clock times and other layouts give null.
-    The text must match the strict layout first, because the date-time parser
-    alone would read a bare clock time as today.
+    Without an offset the text is read in the session time zone, which the
+    jobs pin to UTC; with one it is local time and is converted. Impossible
+    dates, bare clock times and other layouts give null. The text must match
+    the strict layout first, because Spark's own timestamp cast also accepts
+    forms such as a bare year or a bare clock time; the cast then parses the
+    validated text with a hand-written parser, several times faster than a
+    pattern-based one.
     """
     text = strip_ws(raw)
-    return F.when(
-        text.rlike(TIMESTAMP_PATTERN),
-        F.try_to_timestamp(F.translate(text, "T", " "), F.lit(_PARSE_FORMAT)),
-    )
+    return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp"))

@@ -14,20 +14,22 @@ CUSTOMER_FIELDS = ["customer_id", "customer_name", "mobile_number", "region"]
 ORDER_FIELDS = ["order_id", "mobile_number", "order_date_time", "sku_id", "sku_count", "total_amount"]
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
-    Parsing raw text costs tens of microseconds per row, so a table stored
-    as one large row group would otherwise be parsed by one task. A scan
-    with at least as many splits as cores is returned unchanged, so large
-    inputs pay no extra shuffle.
+    Parsing raw text costs microseconds per value, so a table stored as one
+    large row group would otherwise be parsed by one task. The rows are
+    hash-partitioned on their position columns, which needs no sort (unlike
+    a round-robin split) and keeps identical re-delivered rows together. A
+    scan with at least as many splits as cores is returned unchanged, so
+    large inputs pay no extra shuffle.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
         return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(cores, *keys) if splits < cores else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,11 +38,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "customer_rows"))
+    return spread(read_table(spark, data_dir, "customer_rows"), ["source_file", "line_number"])
 
 
 def order_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "order_records"))
+    return spread(read_table(spark, data_dir, "order_records"), ["source_file", "record_index"])
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
