@@ -4,7 +4,8 @@ Spark's exact ``percentile`` keeps every distinct value of the input in the
 final task. Here the values at the needed ranks are found by narrowing a
 bracket around each rank with ``percentile_approx`` (whose rank error is
 bounded) and counting how many values fall below and inside it, until the
-bracket holds at most ``cap`` values; only those are ranked exactly. Each
+bracket holds at most ``cap`` values (or ``cap / 2`` distinct ones, when
+ties are many); only those are ranked exactly, as value counts. Each
 narrowing step shrinks the bracket by roughly ``accuracy / 4``, so a billion
 values need one or two steps.
 """
@@ -55,20 +56,31 @@ def values_at_ranks(
             break
         aggs = []
         for i, r in enumerate(pending):
-            aggs += [F.count_if(below(r)).alias(f"b{i}"), F.count_if(bracket(r)).alias(f"m{i}")]
+            aggs += [
+                F.count_if(below(r)).alias(f"b{i}"),
+                F.count_if(bracket(r)).alias(f"m{i}"),
+                F.approx_count_distinct(F.when(bracket(r), F.col("v")), 0.01).alias(f"d{i}"),
+            ]
         counts = values.agg(*aggs).first()
         small, large = [], []
         for i, r in enumerate(pending):
-            b, m = counts[f"b{i}"], counts[f"m{i}"]
-            (small if m <= cap else large).append((r, b, m))
+            b, m, d = counts[f"b{i}"], counts[f"m{i}"], counts[f"d{i}"]
+            # Few values, or few distinct values (ties), can be ranked exactly.
+            (small if m <= cap or d <= cap // 2 else large).append((r, b, m))
         if small:
             parts = None
             for i, (r, b, _m) in enumerate(small):
-                part = values.where(bracket(r)).select("v", F.lit(i).alias("g"), F.lit(r - b + 1).alias("want"))
+                part = (
+                    values.where(bracket(r))
+                    .groupBy("v")
+                    .agg(F.count(F.lit(1)).alias("n"))
+                    .select("v", "n", F.lit(i).alias("g"), F.lit(r - b).alias("want"))
+                )
                 parts = part if parts is None else parts.unionByName(part)
-            rn = F.row_number().over(Window.partitionBy("g").orderBy("v"))
-            picked = parts.withColumn("rn", rn).where(F.col("rn") == F.col("want")).select("g", "v").collect()
-            for row in picked:
+            upto = F.sum("n").over(Window.partitionBy("g").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+            ranked = parts.withColumn("upto", upto)
+            hit = ranked.where((F.col("upto") > F.col("want")) & (F.col("upto") - F.col("n") <= F.col("want")))
+            for row in hit.select("g", "v").collect():
                 found[small[row["g"]][0]] = row["v"]
         next_pending = []
         for r, b, m in large:

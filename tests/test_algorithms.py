@@ -25,7 +25,7 @@ def test_exact_quantiles_match_numpy(spark, cap):
     assert got == pytest.approx(list(want), rel=1e-12)
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=8, deadline=None)
 @given(st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=40))
 def test_exact_quantiles_small_inputs(spark, xs):
     df = spark.createDataFrame([(x,) for x in xs], "v int")

@@ -20,12 +20,17 @@ def test_no_python_nodes(spark, sf001, name):
     assert not any(node in text for node in PYTHON_NODES), text
 
 
-def test_scan_reads_only_needed_columns(spark, sf001):
-    text = plan_text(jobs.monthly_trends(spark, sf001))
-    assert "sku_id" not in text.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in text else True
-    df = jobs.revenue_order_grain(spark, sf001)
-    df.explain()
-    assert "file_modified_at" not in df._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+def scans(df) -> list[str]:
+    return [line for line in df._jdf.queryExecution().sparkPlan().toString().split("\n") if "FileScan" in line]
+
+
+def test_scans_prune_columns_and_push_filters(spark, sf001):
+    for line in scans(jobs.monthly_trends(spark, sf001)):
+        assert "file_modified_at" not in line
+    customer_scans = [s for s in scans(jobs.repeat_customers(spark, sf001)) if "customer_rows" in s]
+    assert customer_scans and all("isnotnull(customer_id" in s for s in customer_scans)
+    order_scans = [s for s in scans(jobs.product_analysis(spark, sf001)) if "order_records" in s]
+    assert order_scans and all("file_modified_at" not in s for s in order_scans)
 
 
 def test_results_do_not_depend_on_partition_count(spark, sf001):
