@@ -59,14 +59,22 @@ def monthly_trends(silver_orders: DataFrame) -> DataFrame:
     )
 
 
-def regional_revenue(silver_orders: DataFrame) -> DataFrame:
+def with_region(lines: DataFrame, customers: DataFrame | None) -> DataFrame:
+    """Order lines with the customer region: kept when already there, else joined by phone."""
+    if "region" in lines.columns or customers is None:
+        return lines
+    return lines.join(customers.select("mobile_number", "region"), "mobile_number", "left")
+
+
+def regional_revenue(silver_orders: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Line-summed revenue per customer region, descending.
 
     Lines without a customer have a null region and are left out; ``Unknown``
-    is a region.
+    is a region. Silver lines already carry the region; lines without it are
+    joined to ``customers`` first.
     """
     return (
-        silver_orders.where(F.col("region").isNotNull())
+        with_region(silver_orders, customers).where(F.col("region").isNotNull())
         .groupBy("region")
         .agg(F.sum("total_amount").alias("regional_revenue"))
         .orderBy(F.desc("regional_revenue"), "region")

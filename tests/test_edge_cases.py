@@ -154,3 +154,11 @@ def test_no_order_lines_gives_empty_kpis_and_zero_summary(spark):
     lines = [r["line"] for r in reports.report_lines(
         reports.executive_summary(k["monthly_trends"], k["repeat_customers"], k["regional_revenue"]), k).collect()]
     assert "No repeat customers" in lines and "No recent customer activity" in lines
+
+
+def test_region_joined_when_lines_lack_it(spark):
+    cc = clean.clean_customers(customers(spark, [("C1", "a", "5555555555", "West")]))
+    lines = clean.clean_orders(orders(spark, [("O1", "5555555555", "2025-10-01 10:00:00", "S", "1", "100"),
+                                              ("O2", "1", "2025-10-01 10:00:00", "S", "1", "7")]), AS_OF)
+    got = [tuple(r) for r in kpis.regional_revenue(lines, cc).collect()]
+    assert got == [("West", Decimal("100.0000"))]
