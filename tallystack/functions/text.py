@@ -1,8 +1,8 @@
 """Text expressions with Python string semantics.
 
-Spark's ``trim`` removes only the space character and ``initcap`` treats
-only spaces as word breaks, so the cleaning rules are written with Unicode
-regular expressions instead.
+Spark's ``trim`` removes only the space character by default and
+``initcap`` treats only spaces as word breaks, so the cleaning rules use an
+explicit Unicode white-space set and Unicode regular expressions instead.
 """
 
 from __future__ import annotations
@@ -14,14 +14,25 @@ from pyspark.sql import functions as F
 # starts a new word after any character outside this class.
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _WORD_BREAK = rf"(?<=[^{_CASED}])"
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 _NON_DIGIT = r"(?U)\D"
 _WORD = r"(?U)\S+"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space: any Unicode space, tab or line break."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing white space: any Unicode space, tab or line break.
+
+    ``btrim`` with the explicit character set scans only the ends of the
+    text, unlike an anchored regular expression.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def title_case(c: Column) -> Column:

@@ -15,20 +15,26 @@ from tallystack.sources import tables
 class Inputs:
     """Raw customer rows and order records of one data folder, and their silver forms.
 
-    Every property is a lazy DataFrame; nothing runs until a result is asked for.
+    Every property is a lazy DataFrame; nothing runs until a result is asked
+    for. With ``materialize`` the cleaned customers and the silver tables are
+    checkpointed (written once to the shared checkpoint folder) on first
+    use, for jobs that feed several results from them: each result then
+    reads the stored rows instead of parsing the raw text again.
     """
 
     spark: SparkSession
     data_dir: str
     as_of: str = DEFAULT_AS_OF
+    materialize: bool = False
     _memo: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         ensure_utc(self.spark)
 
-    def _get(self, key, make):
+    def _get(self, key, make, keep: bool = False):
         if key not in self._memo:
-            self._memo[key] = make()
+            df = make()
+            self._memo[key] = df.checkpoint(eager=True) if keep and self.materialize else df
         return self._memo[key]
 
     @property
@@ -45,7 +51,7 @@ class Inputs:
 
     @property
     def clean_customers(self) -> DataFrame:
-        return self._get("clean_customers", lambda: clean.clean_customers(self.raw_customers))
+        return self._get("clean_customers", lambda: clean.clean_customers(self.raw_customers), keep=True)
 
     @property
     def clean_orders(self) -> DataFrame:
@@ -58,5 +64,5 @@ class Inputs:
     @property
     def silver_orders(self) -> DataFrame:
         return self._get(
-            "silver_orders", lambda: enrich.enrich_orders(self.clean_orders, self.silver_customers)
+            "silver_orders", lambda: enrich.enrich_orders(self.clean_orders, self.silver_customers), keep=True
         )

@@ -138,7 +138,7 @@ def _frame_kpis(i: Inputs) -> dict[str, DataFrame]:
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return kpis.kpi_summary(_frame_kpis(Inputs(spark, data_dir, as_of)))
+    return kpis.kpi_summary(_frame_kpis(Inputs(spark, data_dir, as_of, materialize=True)))
 
 
 def revenue_order_grain(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -293,16 +293,16 @@ def _summary(k: dict[str, DataFrame]) -> DataFrame:
 
 
 def executive_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return _summary(_frame_kpis(Inputs(spark, data_dir, as_of)))
+    return _summary(_frame_kpis(Inputs(spark, data_dir, as_of, materialize=True)))
 
 
 def report_lines(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    k = _frame_kpis(Inputs(spark, data_dir, as_of))
+    k = _frame_kpis(Inputs(spark, data_dir, as_of, materialize=True))
     return reports.report_lines(_summary(k), k)
 
 
 def report_json(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    k = _frame_kpis(Inputs(spark, data_dir, as_of))
+    k = _frame_kpis(Inputs(spark, data_dir, as_of, materialize=True))
     return reports.report_json(_summary(k), k)
 
 
@@ -312,7 +312,7 @@ def top_customer_region_share(spark: SparkSession, data_dir: str, as_of: str = D
 
 
 def dashboard_series(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    i = Inputs(spark, data_dir, as_of)
+    i = Inputs(spark, data_dir, as_of, materialize=True)
     top = kpis.top_customers_30d(i.silver_orders, i.clean_customers, keep_keys=True)
     return reports.dashboard_series(kpis.monthly_trends(i.silver_orders), kpis.regional_revenue(i.silver_orders), top)
 
