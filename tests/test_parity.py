@@ -12,6 +12,7 @@ import pytest
 
 from tallystack.operators import clean, enrich, kpis, metrics, quality, reports, sql_kpis
 
+# Made-up sample customers and orders for the test.
 CUSTOMERS = [
     ("CUST-001", "Aarav Mehta", "9123456781", "West"),
     ("CUST-002", "Neha Sharma", "9123456782", "North"),
