@@ -182,6 +182,30 @@ def cleaning_stats(raw_customers: DataFrame, raw_orders: DataFrame, as_of: str =
     )
 
 
+def cleaning_stats_from(
+    raw_customers: DataFrame, raw_orders: DataFrame, clean_customers_df: DataFrame, clean_orders_df: DataFrame
+) -> DataFrame:
+    """Cleaning statistics from raw and already cleaned tables (one count each)."""
+    counts = [
+        ("customers", raw_customers, clean_customers_df),
+        ("orders", raw_orders, clean_orders_df),
+    ]
+    parts = [
+        raw.agg(F.count(F.lit(1)).alias("initial_records"))
+        .crossJoin(kept.agg(F.count(F.lit(1)).alias("final_records")))
+        .select(F.lit(name).alias("dataset"), "*")
+        for name, raw, kept in counts
+    ]
+    out = parts[0].unionByName(parts[1])
+    return out.select(
+        "dataset",
+        "initial_records",
+        "final_records",
+        (F.col("initial_records") - F.col("final_records")).alias("records_removed"),
+        F.current_timestamp().alias("cleaning_timestamp"),
+    )
+
+
 def title_case_names(raw: DataFrame) -> DataFrame:
     """Stripped, title-cased customer names, one row per file position."""
     return raw.select(

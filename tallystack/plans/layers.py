@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,19 +101,32 @@ def silver_layer(run: LayerRun) -> Committed:
     raw_o = store.read("bronze", "orders")
     attempt = new_attempt_id()
     started = time.time()
-    clean_c = clean.clean_customers(raw_c)
-    clean_o = clean.clean_orders(raw_o, run.as_of)
-    counts = {}
-    counts["cleaning_stats"] = store.write(clean.cleaning_stats(raw_c, raw_o, run.as_of), "silver", "cleaning_stats", attempt)
+    # The cleaned tables feed the statistics, the checks and the silver tables;
+    # they are kept (memory, spilling to disk) for this layer only.
+    clean_c = clean.clean_customers(raw_c).persist(StorageLevel.MEMORY_AND_DISK)
+    clean_o = clean.clean_orders(raw_o, run.as_of).persist(StorageLevel.MEMORY_AND_DISK)
     checks = quality.validate_customers(clean_c).unionByName(quality.validate_orders(clean_o, run.as_of))
-    counts["checks"] = store.write(checks, "silver", "checks", attempt)
-    stored_checks = store.spark.read.parquet(store.dataset_path("silver", "checks", attempt))
-    counts["validation_summary"] = store.write(
-        quality.validation_summary(stored_checks), "silver", "validation_summary", attempt
+    counts = store.write_many(
+        {
+            "cleaning_stats": clean.cleaning_stats_from(raw_c, raw_o, clean_c, clean_o),
+            "checks": checks,
+            "customers": enrich.enrich_customers(clean_c),
+        },
+        "silver",
+        attempt,
     )
-    counts["customers"] = store.write(enrich.enrich_customers(clean_c), "silver", "customers", attempt)
+    stored_checks = store.spark.read.parquet(store.dataset_path("silver", "checks", attempt))
     stored_customers = store.spark.read.parquet(store.dataset_path("silver", "customers", attempt))
-    counts["orders"] = store.write(enrich.enrich_orders(clean_o, stored_customers), "silver", "orders", attempt)
+    counts.update(
+        store.write_many(
+            {
+                "validation_summary": quality.validation_summary(stored_checks),
+                "orders": enrich.enrich_orders(clean_o, stored_customers),
+            },
+            "silver",
+            attempt,
+        )
+    )
     stats = [
         (name, before, after)
         for name, (before, after) in enrich.enrichment_stats(RAW_CUSTOMER_COLUMNS, RAW_ORDER_COLUMNS).items()
@@ -123,6 +137,8 @@ def silver_layer(run: LayerRun) -> Committed:
         "enrichment_stats",
         attempt,
     )
+    clean_c.unpersist()
+    clean_o.unpersist()
     return store.commit("silver", attempt, counts, {"seconds": time.time() - started, "as_of": run.as_of})
 
 
@@ -165,13 +181,9 @@ def gold_layer(run: LayerRun, with_sql: bool = True) -> Committed:
     attempt = new_attempt_id()
     started = time.time()
     frame_kpis = kpis.all_kpis(silver_o, silver_c)
-    counts: dict[str, int] = {}
-    for name, df in frame_kpis.items():
-        counts[name] = store.write(df, "gold", name, attempt)
+    extra = metrics.all_metrics(silver_o, silver_c) if run.with_metrics else {}
+    counts: dict[str, int] = store.write_many({**frame_kpis, **extra}, "gold", attempt)
     stored = {name: store.spark.read.parquet(store.dataset_path("gold", name, attempt)) for name in frame_kpis}
-    if run.with_metrics:
-        for name, df in metrics.all_metrics(silver_o, silver_c).items():
-            counts[name] = store.write(df, "gold", name, attempt)
     summary = reports.executive_summary(stored["monthly_trends"], stored["repeat_customers"], stored["regional_revenue"])
     top_named = kpis.top_customers_30d(silver_o, silver_c, keep_keys=True)
     side = {
@@ -181,13 +193,12 @@ def gold_layer(run: LayerRun, with_sql: bool = True) -> Committed:
         "dashboard_series": reports.dashboard_series(stored["monthly_trends"], stored["regional_revenue"], top_named),
         "top_customer_region_share": reports.top_customer_region_share(top_named),
     }
-    side_counts = {name: store.write(df, "gold", name, attempt) for name, df in side.items()}
+    side_counts = store.write_many(side, "gold", attempt)
     sql_counts: dict[str, int] = {}
     if with_sql:
         sql_counts.update(register_sql_tables(store, attempt))
         results = sql_kpis.sql_kpis(store.spark, run.as_of)
-        for name, df in results.items():
-            sql_counts[name] = store.write(df, "gold", name, attempt)
+        sql_counts.update(store.write_many(results, "gold", attempt))
         stored_sql = {name: store.spark.read.parquet(store.dataset_path("gold", name, attempt)) for name in results}
         sql_counts["kpi_reconciliation"] = store.write(
             sql_kpis.reconcile_kpis(stored_sql, stored), "gold", "kpi_reconciliation", attempt

@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -82,6 +83,18 @@ class RunStore:
         observed.write.mode("errorifexists").parquet(self.dataset_path(layer, dataset, attempt))
         return int(obs.get.get("records", 0) or 0)
 
+    def write_many(self, frames: dict[str, DataFrame], layer: str, attempt: str, parallel: int = 4) -> dict[str, int]:
+        """Write independent datasets as concurrent Spark jobs; return their row counts.
+
+        Small datasets leave most executors idle when written one after the
+        other; submitting them together lets the scheduler fill the cluster.
+        """
+        if not frames:
+            return {}
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
+            futures = {name: pool.submit(self.write, df, layer, name, attempt) for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def commit(self, layer: str, attempt: str, datasets: dict[str, int], info: dict | None = None) -> Committed:
         """Mark a layer done: one JSON record naming every dataset of the attempt."""
         record = {
