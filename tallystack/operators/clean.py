@@ -182,6 +182,20 @@ def cleaning_stats(raw_customers: DataFrame, raw_orders: DataFrame, as_of: str =
     )
 
 
+def extract_quality(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per order extract: lines received, lines kept, and lines dropped by each reason.
+
+    One pass over the typed lines, grouped by source file; a re-delivered
+    extract counts its repeated lines again, as cleaning does.
+    """
+    typed = typed_order_lines(raw).withColumn("reason", reject_reason(as_of))
+    aggs = [
+        F.count(F.lit(1)).alias("lines_in"),
+        F.count_if(F.col("reason").isNull()).alias("lines_kept"),
+    ] + [F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
+    return typed.groupBy("source_file").agg(*aggs).orderBy("source_file")
+
+
 def cleaning_stats_from(
     raw_customers: DataFrame, raw_orders: DataFrame, clean_customers_df: DataFrame, clean_orders_df: DataFrame
 ) -> DataFrame:

@@ -391,3 +391,17 @@ SELECT 'top_customers', CAST(position AS INTEGER), customer_name, CAST(recent_sp
          row_number() OVER (ORDER BY t.recent_spend DESC, t.mobile_number, c.customer_id) AS position
   FROM top_phones t LEFT JOIN clean_customers c ON t.mobile_number = c.mobile_number)
 WHERE position <= 5""", TOP_PHONES_CTE)
+
+EXTRACT_QUALITY_SQL = with_base(f"""
+SELECT source_file, COUNT(*) AS lines_in, count_if(reason IS NULL) AS lines_kept,
+       count_if(coalesce(reason = 'missing_key', false)) AS missing_key, count_if(coalesce(reason = 'bad_count', false)) AS bad_count,
+       count_if(coalesce(reason = 'bad_amount', false)) AS bad_amount, count_if(coalesce(reason = 'bad_time', false)) AS bad_time,
+       count_if(coalesce(reason = 'future', false)) AS future
+FROM (SELECT source_file,
+             CASE WHEN missing_key THEN 'missing_key'
+                  WHEN sku_count IS NULL OR sku_count <= 0 THEN 'bad_count'
+                  WHEN total_amount IS NULL OR total_amount <= 0 THEN 'bad_amount'
+                  WHEN order_date_time IS NULL THEN 'bad_time'
+                  WHEN order_date_time > {AS_OF} THEN 'future' END AS reason
+      FROM typed_orders)
+GROUP BY source_file ORDER BY source_file""")

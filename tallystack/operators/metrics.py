@@ -60,8 +60,10 @@ def customer_segmentation(lifetime: DataFrame, customers: DataFrame) -> DataFram
     without gathering the phones in one task (see ``exact_quantiles``) and
     come back as three numbers.
     """
+    # Kept only while the cut-offs are found (a few passes), then released.
     lifetime = lifetime.persist()
     cuts = exact_quantiles(lifetime, "total_spent", SEGMENT_FRACTIONS)
+    lifetime.unpersist()
     spend = F.col("total_spent").cast("double")
     if cuts[0] is None:
         seg = F.lit(None).cast("string")

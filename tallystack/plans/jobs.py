@@ -418,3 +418,13 @@ def xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing required columns per landed file."""
     return landed.required_columns(Inputs(spark, data_dir).landed)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, holdout: int = 3, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Held-out error of the revenue forecast: fit without the last complete months, score on them."""
+    return forecast.backtest(kpis.monthly_trends(Inputs(spark, data_dir, as_of).silver_orders), holdout, as_of)
+
+
+def extract_quality(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per order extract: lines in, lines kept and lines dropped by each reason."""
+    return clean.extract_quality(Inputs(spark, data_dir, as_of).raw_orders, as_of)
