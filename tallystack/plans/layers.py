@@ -156,21 +156,18 @@ def silver_report(store: RunStore) -> DataFrame:
 # --- gold ------------------------------------------------------------------
 
 
-def register_sql_tables(store: RunStore, attempt: str) -> dict[str, int]:
-    """Store the silver tables as the SQL tables ``silver_customers`` and ``silver_orders``.
+def register_sql_tables(store: RunStore) -> None:
+    """Expose the stored silver tables as the SQL tables ``silver_customers`` and ``silver_orders``.
 
-    The tables are external tables over a copy written under this attempt;
-    an earlier table of the same name is replaced (its files are kept).
+    The SQL tables are external catalog tables over the committed silver
+    Parquet, so nothing is copied; an earlier table of the same name is
+    replaced (only its catalog entry; files are never removed).
     """
-    counts = {}
+    silver = store.committed("silver")
     for dataset, table in SQL_TABLES.items():
-        df = store.read("silver", dataset)
-        name = f"sql_{table}"
-        counts[name] = store.write(df, "gold", name, attempt)
         spark = store.spark
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.createTable(table, path=store.dataset_path("gold", name, attempt), source="parquet")
-    return counts
+        spark.catalog.createTable(table, path=store.dataset_path("silver", dataset, silver.attempt), source="parquet")
 
 
 def gold_layer(run: LayerRun, with_sql: bool = True) -> Committed:
@@ -196,7 +193,7 @@ def gold_layer(run: LayerRun, with_sql: bool = True) -> Committed:
     side_counts = store.write_many(side, "gold", attempt)
     sql_counts: dict[str, int] = {}
     if with_sql:
-        sql_counts.update(register_sql_tables(store, attempt))
+        register_sql_tables(store)
         results = sql_kpis.sql_kpis(store.spark, run.as_of)
         sql_counts.update(store.write_many(results, "gold", attempt))
         stored_sql = {name: store.spark.read.parquet(store.dataset_path("gold", name, attempt)) for name in results}
@@ -211,7 +208,7 @@ def gold_layer(run: LayerRun, with_sql: bool = True) -> Committed:
         "metric_count": len(counts) - len(frame_kpis),
         "artifact_count": len(side_counts),
         "gold_datasets": sorted(counts),
-        "sql_datasets": sorted(k for k in sql_counts if k.startswith("sql_") and not k.startswith("sql_silver")),
+        "sql_datasets": sorted(k for k in sql_counts if k.startswith("sql_")),
     }
     return store.commit("gold", attempt, all_counts, info)
 

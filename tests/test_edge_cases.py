@@ -162,3 +162,22 @@ def test_region_joined_when_lines_lack_it(spark):
                                               ("O2", "1", "2025-10-01 10:00:00", "S", "1", "7")]), AS_OF)
     got = [tuple(r) for r in kpis.regional_revenue(lines, cc).collect()]
     assert got == [("West", Decimal("100.0000"))]
+
+
+def test_extract_quality_adds_up(spark, sf001):
+    from tallystack.plans import jobs
+
+    rows = jobs.extract_quality(spark, sf001).collect()
+    raw = spark.read.parquet(f"{sf001}/order_records.parquet").count()
+    assert sum(r["lines_in"] for r in rows) == raw
+    assert sum(r["lines_kept"] for r in rows) == jobs.clean_orders(spark, sf001).count()
+    for r in rows:
+        assert r["lines_in"] == r["lines_kept"] + sum(r[k] for k in clean.REJECT_REASONS)
+
+
+def test_forecast_backtest_on_tables(spark, sf001):
+    from tallystack.plans import jobs
+
+    scored = jobs.forecast_backtest(spark, sf001).collect()
+    assert len(scored) == 3
+    assert all(r["abs_pct_error"] >= 0 for r in scored)
