@@ -166,6 +166,8 @@ def register_sql_tables(store: RunStore) -> None:
     silver = store.committed("silver")
     for dataset, table in SQL_TABLES.items():
         spark = store.spark
+        # A session view of the same name would shadow the table in SQL.
+        spark.catalog.dropTempView(table)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.createTable(table, path=store.dataset_path("silver", dataset, silver.attempt), source="parquet")
 

@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Reference time of the recorded reports, in UTC.
+# Default reporting time, in UTC: the "now" of cleaning, checks and the SQL 30-day window.
 DEFAULT_AS_OF = "2025-11-07 00:00:00"
 
 

@@ -1,6 +1,6 @@
-"""The small sample of five customers and three orders (ten lines), end to end.
+"""A small sample of five customers and three orders (ten lines), end to end.
 
-The expected values are those recorded for this sample, or worked out by
+The expected values are the known results for this sample, worked out by
 hand from the rules.
 """
 

@@ -58,6 +58,8 @@ def test_full_run_and_resume_match(spark, scratch_dir):
 
 def test_reconciliation_and_sql_tables(spark, scratch_dir):
     c, o = raw(spark)
+    # A session view left by an ad-hoc query must not shadow the stored tables.
+    spark.createDataFrame([], "mobile_number string").createOrReplaceTempView("silver_orders")
     store = RunStore(spark, scratch_dir, "sql")
     layers.run_layers(layers.LayerRun(store, AS_OF, with_metrics=False), c, o)
     rec = {r["kpi"]: r for r in layers.sql_kpi_report(store).collect()}
