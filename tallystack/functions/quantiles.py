@@ -106,6 +106,10 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], cap: int =
     n = df.where(F.col(col).isNotNull()).count()
     if n == 0:
         return [None for _ in probs]
+    if n <= cap:
+        # Few enough values for Spark's exact percentile, which keeps them all in one task.
+        got = df.agg(F.percentile(F.col(col), list(probs)).alias("q")).first()["q"]
+        return [float(x) for x in got]
     positions = []
     for q in probs:
         pos = q * (n - 1)
