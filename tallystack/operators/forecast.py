@@ -1,11 +1,14 @@
 """Forecast of monthly revenue from the monthly trend series.
 
-A least-squares linear trend over month index, fitted with Spark's
-regression aggregates (``regr_slope``, ``regr_intercept``), projected
-``horizon`` months past the last complete month, with a band of
-``z`` residual standard deviations. The month holding ``as_of`` is usually
-partial and is left out of the fit by default. Everything is a handful of
-aggregates over the (small, one row per month) series.
+A robust linear trend: months whose revenue lies more than ``clip`` scaled
+median absolute deviations from the median (keying errors, one-off bulk
+orders) are pulled back to that bound, then a least-squares line over month
+index is fitted with Spark's regression aggregates (``regr_slope``,
+``regr_intercept``) and projected ``horizon`` months past the last complete
+month, with a band of ``z`` residual standard deviations. The month holding
+``as_of`` is usually partial and is left out of the fit by default.
+Everything is a handful of aggregates over the (small, one row per month)
+series.
 """
 
 from __future__ import annotations
@@ -29,8 +32,27 @@ def _index_to_month(idx: F.Column) -> F.Column:
     return F.format_string("%04d-%02d", year, month)
 
 
-def fit_trend(series: DataFrame) -> DataFrame:
+# Scale of the median absolute deviation to a normal standard deviation.
+MAD_TO_SD = 1.4826
+
+
+def clip_outliers(series: DataFrame, clip: float | None) -> DataFrame:
+    """Pull each y back to median +/- clip * 1.4826 * MAD of the series."""
+    if clip is None:
+        return series
+    med = series.agg(F.percentile("y", 0.5).alias("med"))
+    mad = series.crossJoin(F.broadcast(med)).agg(
+        F.percentile(F.abs(F.col("y") - F.col("med")), 0.5).alias("mad"), F.first("med").alias("med")
+    )
+    bound = F.lit(clip * MAD_TO_SD) * F.col("mad")
+    return series.crossJoin(F.broadcast(mad)).select(
+        "t", F.least(F.greatest(F.col("y"), F.col("med") - bound), F.col("med") + bound).alias("y")
+    )
+
+
+def fit_trend(series: DataFrame, clip: float | None = 3.0) -> DataFrame:
     """One row: slope, intercept, residual deviation and size of the fit over (t, y)."""
+    series = clip_outliers(series, clip)
     fit = series.agg(
         F.regr_slope("y", "t").alias("slope"),
         F.regr_intercept("y", "t").alias("intercept"),
@@ -56,10 +78,10 @@ def training_series(monthly: DataFrame, as_of: str | None = DEFAULT_AS_OF) -> Da
 
 
 def monthly_revenue_forecast(
-    monthly: DataFrame, horizon: int = 3, as_of: str | None = DEFAULT_AS_OF, z: float = 1.96
+    monthly: DataFrame, horizon: int = 3, as_of: str | None = DEFAULT_AS_OF, z: float = 1.96, clip: float | None = 3.0
 ) -> DataFrame:
     """Revenue forecast for the ``horizon`` months after the last complete month."""
-    fit = fit_trend(training_series(monthly, as_of))
+    fit = fit_trend(training_series(monthly, as_of), clip)
     ahead = fit.select("*", F.explode(F.sequence(F.col("last_t") + 1, F.col("last_t") + horizon)).alias("t"))
     point = F.col("intercept") + F.col("slope") * F.col("t")
     band = F.lit(z) * F.coalesce(F.col("sigma"), F.lit(0.0))
@@ -68,12 +90,14 @@ def monthly_revenue_forecast(
         point.alias("forecast_revenue"),
         (point - band).alias("lower"),
         (point + band).alias("upper"),
-        F.lit("linear_trend").alias("method"),
+        F.lit("linear_trend" if clip is None else "robust_linear_trend").alias("method"),
         F.col("n").cast("int").alias("trained_months"),
     )
 
 
-def backtest(monthly: DataFrame, holdout: int = 3, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
+def backtest(
+    monthly: DataFrame, holdout: int = 3, as_of: str | None = DEFAULT_AS_OF, clip: float | None = 3.0
+) -> DataFrame:
     """Fit on all but the last ``holdout`` complete months and score the forecast on them.
 
     Returns (month, actual, forecast_revenue, abs_pct_error) for the held-out months.
@@ -82,7 +106,7 @@ def backtest(monthly: DataFrame, holdout: int = 3, as_of: str | None = DEFAULT_A
     last = series.agg(F.max("t").alias("last_t"))
     train = series.crossJoin(F.broadcast(last)).where(F.col("t") <= F.col("last_t") - holdout).drop("last_t")
     test = series.crossJoin(F.broadcast(last)).where(F.col("t") > F.col("last_t") - holdout).drop("last_t")
-    fit = fit_trend(train)
+    fit = fit_trend(train, clip)
     scored = test.crossJoin(F.broadcast(fit.select("slope", "intercept")))
     pred = F.col("intercept") + F.col("slope") * F.col("t")
     return scored.select(
