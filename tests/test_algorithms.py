@@ -102,3 +102,16 @@ def test_forecast_held_out_error_is_small_on_a_trend(spark):
     scored = forecast.backtest(monthly, holdout=3, as_of=None).collect()
     assert len(scored) == 3
     assert max(r["abs_pct_error"] for r in scored) < 0.05
+
+
+def test_forecast_ignores_an_outlier_month(spark):
+    months = [f"2024-{m:02d}" for m in range(1, 13)]
+    values = [1000 + 50 * i for i in range(12)]
+    values[6] = 100000  # one month keyed in the wrong unit
+    monthly = spark.createDataFrame(
+        [(m, 1, Decimal(v)) for m, v in zip(months, values)], "month string, total_orders long, total_revenue decimal(28,4)"
+    )
+    robust = forecast.monthly_revenue_forecast(monthly, horizon=1, as_of=None).first()["forecast_revenue"]
+    plain = forecast.monthly_revenue_forecast(monthly, horizon=1, as_of=None, clip=None).first()["forecast_revenue"]
+    assert abs(robust - 1600) < 300
+    assert abs(plain - 1600) > abs(robust - 1600)
