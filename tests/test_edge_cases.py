@@ -181,3 +181,10 @@ def test_forecast_backtest_on_tables(spark, sf001):
     scored = jobs.forecast_backtest(spark, sf001).collect()
     assert len(scored) == 3
     assert all(r["abs_pct_error"] >= 0 for r in scored)
+
+
+def test_rejects_and_kept_lines_cover_the_input(spark, odd):
+    from tallystack.plans import jobs
+
+    raw = spark.read.parquet(f"{odd}/order_records.parquet").count()
+    assert jobs.clean_orders(spark, odd).count() + jobs.order_line_rejects(spark, odd).count() == raw
