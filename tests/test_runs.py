@@ -67,3 +67,17 @@ def test_reconciliation_and_sql_tables(spark, scratch_dir):
     assert rec["monthly_trends"]["status"] == "CONSISTENT"
     assert spark.table("silver_orders").count() == store.read("silver", "orders").count()
     assert os.path.isdir(scratch_dir)
+
+
+def test_bronze_rerun_replaces_output(spark, scratch_dir):
+    from test_landed import landed_df
+
+    store = RunStore(spark, scratch_dir, "bronze-twice")
+    run = layers.LayerRun(store, AS_OF)
+    first, report = layers.bronze_from_landed(run, landed_df(spark))
+    again, _ = layers.bronze_from_landed(run, landed_df(spark))
+    assert again.attempt != first.attempt
+    assert store.read("bronze", "customers").count() == first.datasets["customers"] == 4
+    assert store.read("bronze", "orders").count() == 2
+    assert {r["file_name"] for r in store.read("bronze", "quarantine").collect()} == {"in/c3.csv", "in/o2.xml", "in/o3.xml"}
+    assert {r["status"] for r in report.collect()} == {"loaded", "rejected"}
