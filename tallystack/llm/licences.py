@@ -34,11 +34,15 @@ CONTAINMENT = 0.8
 HASH_STEPS = (0, 0x5DEECE66D1234567)
 
 
-def shingle_hashes(text: Column) -> Column:
-    """Hashes of all runs of SHINGLE_WORDS words, case and punctuation left out."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+
+
+def _shingle_hashes(words: str) -> Column:
+    """Hashes of all runs of SHINGLE_WORDS entries of a column of words; the column must exist, so that it is made once."""
     runs = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
-    return F.when(F.size(words) >= SHINGLE_WORDS, F.transform(runs, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]))).otherwise(F.array().cast("array<bigint>"))
+    hashes = F.transform(runs, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]))
+    return F.when(F.size(words) >= SHINGLE_WORDS, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
 def _rehashed(hash_: Column, step: int) -> Column:
@@ -89,14 +93,14 @@ def find_licences(documents: DataFrame, notices: dict[str, str] = NOTICES, conta
     null or short text has no licences; columns other than ``doc_id`` and ``text`` are ignored.
     """
     spark = documents.sparkSession
-    hashes = {name: spark.range(1).select(shingle_hashes(F.lit(text))).first()[0] for name, text in notices.items()}
+    hashes = {name: spark.range(1).select(_words(F.lit(text)).alias("words")).select(_shingle_hashes("words")).first()[0] for name, text in notices.items()}
     if short := [name for name, found in hashes.items() if not found]:
         raise ValueError(f"notices with fewer than {SHINGLE_WORDS} words: {short}")
     bands = [_bands(found, spark) for found in hashes.values()]
     # A window can equal a notice in a band only if it holds the very shingle that gives the notice's value, so only
     # texts with such shingles, and windows around them, need be looked at.
     telling = sorted({shingle for notice in bands for _, low, _, high in notice for shingle in (low, high)})
-    hashed = documents.select("doc_id", shingle_hashes(F.coalesce("text", F.lit(""))).alias("all"))
+    hashed = documents.select("doc_id", _words(F.coalesce("text", F.lit(""))).alias("words")).select("doc_id", _shingle_hashes("words").alias("all"))
     hashed = hashed.select("doc_id", F.when(F.arrays_overlap("all", F.lit(telling)), F.col("all")).alias("h0"))
     rehashed = [F.transform("h0", lambda h: _rehashed(h, HASH_STEPS[1])).alias("h1")]
     best = hashed.select("doc_id", "h0", *rehashed).select("doc_id", *[F.when(F.col("h0").isNotNull(), _best_window(notice, b)).alias(f"n{i}") for i, (notice, b) in enumerate(zip(hashes.values(), bands))])
