@@ -135,11 +135,16 @@ def _quality(text: np.ndarray, size: np.ndarray, likely: np.ndarray, texts: int)
 def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LineModel:
     """Fit the field on at most ``documents`` rows of (doc_id, text, quality 0 or 1), picked by the hash of doc_id."""
     sample = labelled.where("quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    rows = sample.select("text", "quality").toArrow().combine_chunks()
-    if len(set(rows["quality"].to_pylist())) < 2:
-        raise ValueError("training needs both good and bad documents")
-    text, size, features = line_features(rows["text"].combine_chunks())
+    rows = sample.select("text", "quality").toArrow()
     wanted = rows["quality"].to_numpy().astype(float)
+    if len(set(wanted)) < 2:
+        raise ValueError("training needs both good and bad documents")
+    parts, seen = [], 0
+    for chunk in chunks(rows.to_batches(), "text"):
+        text, size, features = line_features(chunk.column("text"))
+        parts.append((text + seen, size, features))
+        seen += chunk.num_rows
+    text, size, features = (np.concatenate(part) for part in zip(*parts))
     inputs = _with_neighbours(text, features)
     weights, transitions = np.zeros(inputs.shape[1]), np.zeros((2, 2))
     good = wanted[text]
