@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_CAP = 200_000
 DEFAULT_ACCURACY = 10_000
-_MAX_STEPS = 12
 
 
 def _lerp(a: float, b: float, t: float) -> float:
@@ -51,9 +50,7 @@ def values_at_ranks(
         return F.col("v") < F.lit(lo[r]) if lo[r] is not None else F.lit(False)
 
     pending = sorted(set(ranks))
-    for _ in range(_MAX_STEPS):
-        if not pending:
-            break
+    while pending:
         aggs = []
         for i, r in enumerate(pending):
             aggs += [
@@ -92,8 +89,6 @@ def values_at_ranks(
             lo[r], hi[r] = a, z
             next_pending.append(r)
         pending = next_pending
-    for r in pending:
-        raise RuntimeError(f"rank {r} of {col} could not be isolated")
     return found
 
 
@@ -106,10 +101,6 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], cap: int =
     n = df.where(F.col(col).isNotNull()).count()
     if n == 0:
         return [None for _ in probs]
-    if n <= cap:
-        # Few enough values for Spark's exact percentile, which keeps them all in one task.
-        got = df.agg(F.percentile(F.col(col), list(probs)).alias("q")).first()["q"]
-        return [float(x) for x in got]
     positions = []
     for q in probs:
         pos = q * (n - 1)

@@ -108,11 +108,10 @@ def typed_order_lines(raw: DataFrame) -> DataFrame:
         strip_ws(F.col("order_id")).alias("order_id"),
         digits_only(F.col("mobile_number")).alias("mobile_number"),
         parse_utc_timestamp(F.col("order_date_time")).alias("order_date_time"),
-        strip_ws(F.col("sku_id")).alias("sku_id"),
+        *[strip_ws(F.col(c)).alias(c) for c in ("sku_id",) if c in raw.columns],
         parse_decimal(F.col("sku_count")).alias("sku_count"),
         parse_decimal(F.col("total_amount")).alias("total_amount"),
-        F.col("source_file"),
-        F.col("record_index"),
+        *[c for c in ("source_file", "record_index") if c in raw.columns],
         missing.alias("_missing_key"),
     )
 
@@ -129,13 +128,14 @@ def reject_reason(as_of: str = DEFAULT_AS_OF) -> Column:
     )
 
 
-def clean_orders(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def clean_orders(raw: DataFrame, as_of: str = DEFAULT_AS_OF, columns: list[str] | None = None) -> DataFrame:
     """Clean and type raw order lines; repeated lines stay repeated.
 
     ``raw`` needs the six order fields plus ``source_file`` and
-    ``record_index``. No shuffle: every step is per row.
+    ``record_index``, or only what the wanted ``columns`` and the cleaning
+    rules read. No shuffle: every step is per row.
     """
-    return keep_rows(typed_order_lines(raw), reject_reason(as_of).isNull(), CLEAN_ORDER_COLUMNS)
+    return keep_rows(typed_order_lines(raw), reject_reason(as_of).isNull(), columns or CLEAN_ORDER_COLUMNS)
 
 
 def keep_rows(df: DataFrame, keep: Column, columns: list[str]) -> DataFrame:

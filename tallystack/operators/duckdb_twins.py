@@ -405,30 +405,3 @@ FROM (SELECT source_file,
                   WHEN order_date_time > {AS_OF} THEN 'future' END AS reason
       FROM typed_orders)
 GROUP BY source_file ORDER BY source_file""")
-
-# Landed customer CSV bodies: header by name, quoted fields, non-empty data lines numbered from 1.
-CSV_SCAN_SQL = r"""
-WITH files AS (
-  SELECT file_name, list_transform(string_split(body, chr(10)), lambda x: regexp_replace(x, '\r$', '')) AS lines
-  FROM landed_files WHERE file_kind = 'customers_csv'),
-parsed AS (
-  SELECT file_name,
-         list_transform(regexp_extract_all(lines[1], '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
-                        lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
-                                       THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS header,
-         list_filter(lines[2:], lambda x: x <> '') AS data
-  FROM files),
-usable AS (SELECT * FROM parsed WHERE list_has_all(header, ['customer_id', 'customer_name', 'mobile_number', 'region'])),
-rows AS (
-  SELECT file_name, header, i AS line_number,
-         list_transform(regexp_extract_all(data[i], '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
-                        lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
-                                       THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields
-  FROM usable, range(1, len(data) + 1) t(i))
-SELECT file_name, CAST(line_number AS BIGINT) AS line_number,
-       coalesce(fields[list_position(header, 'customer_id')], '') AS customer_id,
-       coalesce(fields[list_position(header, 'customer_name')], '') AS customer_name,
-       coalesce(fields[list_position(header, 'mobile_number')], '') AS mobile_number,
-       coalesce(fields[list_position(header, 'region')], '') AS region
-FROM rows
-"""

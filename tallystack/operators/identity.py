@@ -1,12 +1,7 @@
 """Customer ids linked through shared phones, as connected components.
 
 Ids and phones form a bipartite graph: an id is joined to every phone its
-rows carry. Components are found by min-label propagation: each phone takes
-the smallest label among its ids, each id the smallest label among its
-phones, until no label changes. Every round is two grouped aggregates and a
-join, so a phone shared by very many ids is aggregated partially before the
-shuffle rather than gathered in one task. Labels are checkpointed each
-round to keep the lineage short.
+rows carry, and the clusters are its connected components.
 """
 
 from __future__ import annotations
@@ -15,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystack.functions.text import digits_only, strip_ws
-
-MAX_ROUNDS = 64
+from tallystack.operators.components import connected_components
 
 
 def phone_edges(raw_customers: DataFrame) -> DataFrame:
@@ -28,28 +22,18 @@ def phone_edges(raw_customers: DataFrame) -> DataFrame:
     return edges.where(F.col("phone") != "").distinct()
 
 
-def propagate(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def clusters_of(edges: DataFrame) -> DataFrame:
     """(customer_id, cluster_id): the smallest id reachable through shared phones."""
-    edges = edges.checkpoint()
-    labels = edges.groupBy("customer_id").agg(F.min("customer_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        phone_label = edges.join(labels, "customer_id").groupBy("phone").agg(F.min("label").alias("plabel"))
-        proposed = edges.join(phone_label, "phone").groupBy("customer_id").agg(F.min("plabel").alias("proposed"))
-        joined = labels.join(proposed, "customer_id", "left")
-        nxt = joined.select(
-            "customer_id", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label")
-        )
-        changed = joined.where(F.col("proposed") < F.col("label")).limit(1).count()
-        labels = nxt.checkpoint()
-        if changed == 0:
-            return labels.withColumnRenamed("label", "cluster_id")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
-def phone_identity_clusters(raw_customers: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    # Ids and phones are both text; the prefixes keep them apart and put ids first.
+    linked = edges.select(F.concat(F.lit("i"), "customer_id").alias("id"), F.concat(F.lit("p"), "phone").alias("phone"))
+    found = connected_components(linked, "id", "phone").where(F.col("node").startswith("i"))
+    return found.select(F.substr("node", F.lit(2)).alias("customer_id"), F.substr("component", F.lit(2)).alias("cluster_id"))
+
+
+def phone_identity_clusters(raw_customers: DataFrame) -> DataFrame:
     """One row per id: its cluster (smallest id), cluster size and distinct phone count."""
     edges = phone_edges(raw_customers)
-    clusters = propagate(edges, max_rounds)
+    clusters = clusters_of(edges)
     sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     phones = edges.groupBy("customer_id").agg(F.count(F.lit(1)).alias("phone_count"))
     return clusters.join(sizes, "cluster_id").join(phones, "customer_id").select(

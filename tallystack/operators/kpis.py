@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystack.functions.text import blank_to_null
-
 TOP_K = 10
 WINDOW_DAYS = 30
 
@@ -95,26 +93,46 @@ def trailing_window(df: DataFrame, ts_col: str = "order_date_time", days: int =
     )
 
 
-def top_phones(silver_orders: DataFrame, k: int = TOP_K, days: int = WINDOW_DAYS) -> DataFrame:
+def for_each_holder(per_phone: DataFrame, customers: DataFrame, sums: list[str]) -> DataFrame:
+    """Per-phone sums over cleaned lines, as if each line stood once for every customer who holds the phone.
+
+    Multiplying the finished sums gives what joining lines to customers first would, but a phone with very many
+    lines is summed before any shuffle.
+    """
+    holders = customers.groupBy("mobile_number").agg(F.count(F.lit(1)).alias("_holders"))
+    times = F.coalesce("_holders", F.lit(1)).cast("decimal(10,0)")
+    counted = per_phone.join(holders, "mobile_number", "left")
+    return counted.withColumns({c: (F.col(c) * times).cast(per_phone.schema[c].dataType) for c in sums}).drop("_holders")
+
+
+def top_phones(
+    silver_orders: DataFrame, k: int = TOP_K, days: int = WINDOW_DAYS, holders: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` phones with the highest spend in the trailing window.
 
     Ties at the cut go to the smaller phone. Planned as a partial top-k per
     partition and one final merge of at most ``k`` rows per partition.
+    With ``holders`` (the customers) the lines are cleaned ones that were not
+    repeated for each customer yet.
     """
     recent = trailing_window(silver_orders, days=days)
     spend = recent.groupBy("mobile_number").agg(F.sum("total_amount").alias("recent_spend"))
+    if holders is not None:
+        spend = for_each_holder(spend, holders, ["recent_spend"])
     return spend.orderBy(F.desc("recent_spend"), F.asc("mobile_number")).limit(k)
 
 
 def top_customers_30d(
-    silver_orders: DataFrame, customers: DataFrame, k: int = TOP_K, days: int = WINDOW_DAYS, keep_keys: bool = False
+    silver_orders: DataFrame, customers: DataFrame, k: int = TOP_K, days: int = WINDOW_DAYS, keep_keys: bool = False,
+    joined: bool = True,
 ) -> DataFrame:
     """The top spenders of the last 30 days up to the latest order, named by their customers.
 
     Each taken phone gives one row per customer holding it, so there can be
-    more than ``k`` rows.
+    more than ``k`` rows. ``joined`` says whether the lines are repeated for
+    each customer already, as silver lines are.
     """
-    named = _names_by_phone(top_phones(silver_orders, k, days), customers, extra=["region"])
+    named = _names_by_phone(top_phones(silver_orders, k, days, None if joined else customers), customers, extra=["region"])
     ordered = named.orderBy(F.desc("recent_spend"), "mobile_number", "customer_id")
     if keep_keys:
         return ordered
@@ -173,7 +191,3 @@ def monthly_distinct_orders_approx(silver_orders: DataFrame, rsd: float = 0.01)
         )
         .orderBy("month")
     )
-
-
-def blank_phone_as_missing(df: DataFrame) -> DataFrame:
-    return df.withColumn("mobile_number", blank_to_null(F.col("mobile_number")))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystack.functions.quantiles import exact_quantiles
+from tallystack.operators.kpis import for_each_holder
 
 SEGMENT_FRACTIONS = [0.2, 0.5, 0.8]
 # Segment names from the highest spend band to the lowest.
@@ -26,10 +27,12 @@ LIFETIME_COLUMNS = [
 ]
 
 
-def customer_lifetime(silver_orders: DataFrame) -> DataFrame:
+def customer_lifetime(silver_orders: DataFrame, holders: DataFrame | None = None) -> DataFrame:
     """Per phone: spend, mean line amount, line count, first and last order, lifetime days.
 
     Lifetime counts whole 24-hour periods, so 23:00 to 01:00 the next day is 0.
+    With ``holders`` (the customers) the lines are cleaned ones that were not
+    repeated for each customer yet.
     """
     agg = silver_orders.groupBy("mobile_number").agg(
         F.sum("total_amount").alias("total_spent"),
@@ -38,6 +41,8 @@ def customer_lifetime(silver_orders: DataFrame) -> DataFrame:
         F.min("order_date_time").alias("first_order"),
         F.max("order_date_time").alias("last_order"),
     )
+    if holders is not None:
+        agg = for_each_holder(agg, holders, ["total_spent", "order_count"])
     days = F.timestamp_diff("DAY", F.col("first_order"), F.col("last_order")).cast("int")
     return agg.withColumn("customer_lifetime_days", days).select(*LIFETIME_COLUMNS)
 
@@ -60,10 +65,9 @@ def customer_segmentation(lifetime: DataFrame, customers: DataFrame) -> DataFram
     without gathering the phones in one task (see ``exact_quantiles``) and
     come back as three numbers.
     """
-    # Kept only while the cut-offs are found (a few passes), then released.
-    lifetime = lifetime.persist()
+    # Stored once: the cut-offs take a few passes, and the result reads it again.
+    lifetime = lifetime.checkpoint()
     cuts = exact_quantiles(lifetime, "total_spent", SEGMENT_FRACTIONS)
-    lifetime.unpersist()
     spend = F.col("total_spent").cast("double")
     if cuts[0] is None:
         seg = F.lit(None).cast("string")

@@ -7,19 +7,22 @@ report grows with its KPIs without passing through the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Currency sign of the report amounts.
 CURRENCY = "₹"
 
-REPORT_SECTIONS = [
-    ("summary", "EXECUTIVE SUMMARY"),
-    ("repeat_customers", "REPEAT CUSTOMERS"),
-    ("monthly_trends", "MONTHLY TRENDS"),
-    ("regional_revenue", "REGIONAL PERFORMANCE"),
-    ("top_customers_30d", "TOP CUSTOMERS (30 DAYS)"),
-]
+# Title and the line for a section without rows.
+REPORT_SECTIONS = {
+    "summary": ("Overview", ""),
+    "repeat_customers": ("Customers who came back", "nobody yet"),
+    "monthly_trends": ("Month by month", "no orders"),
+    "regional_revenue": ("By region", "no orders with a known customer"),
+    "top_customers_30d": ("Highest spend in the last 30 days", "no orders"),
+}
 
 
 def executive_summary(monthly: DataFrame, repeat: DataFrame, regional: DataFrame) -> DataFrame:
@@ -42,83 +45,47 @@ def money(c) -> F.Column:
 
 
 def report_lines(summary: DataFrame, kpis: dict[str, DataFrame]) -> DataFrame:
-    """The business report as ``(section_order, line_order, sort_value, sort_text, line)``.
+    """The business report as ``(section, section_order, line_order, sort_value, sort_text, line)``.
 
-    Ordering by those columns gives the report top to bottom; within a KPI
-    the rows keep the KPI's own order. Sections with no rows get their fixed
-    notice line where the report has one.
+    Ordering by the columns after ``section`` gives the report top to bottom: each section has its title (line
+    order 0), then its rows in the KPI's own order (1), or one line saying that there are none.
     """
-    heads = []
-    for i, (_, title) in enumerate(REPORT_SECTIONS):
-        heads.append((i, 0, title))
-        heads.append((i, 1, "-" * 30))
-    spark = summary.sparkSession
-    head_df = spark.createDataFrame(heads, "section_order int, line_order int, line string").select(
-        "section_order", "line_order", F.lit(None).cast("double").alias("sort_value"),
-        F.lit(None).cast("string").alias("sort_text"), "line",
-    )
-
-    def body(order: int, df: DataFrame, line, sort_value, sort_text) -> DataFrame:
-        return df.select(
-            F.lit(order).alias("section_order"),
-            F.lit(2).alias("line_order"),
-            sort_value.cast("double").alias("sort_value"),
-            sort_text.cast("string").alias("sort_text"),
-            line.alias("line"),
-        )
-
-    s = summary
-    summary_lines = s.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit(0).alias("k"), F.concat(F.lit("Total Revenue: "), money(F.col("total_revenue"))).alias("line")),
-                F.struct(F.lit(1).alias("k"), F.concat(F.lit("Total Orders: "), F.col("total_orders").cast("string")).alias("line")),
-                F.struct(F.lit(2).alias("k"), F.concat(F.lit("Repeat Customers: "), F.col("repeat_customers").cast("string")).alias("line")),
-                F.struct(F.lit(3).alias("k"), F.concat(F.lit("Regions: "), F.col("regions_covered").cast("string")).alias("line")),
-            )
-        )
-    )
-    parts = [
-        head_df,
-        body(0, summary_lines, F.col("line"), F.col("k"), F.lit(None)),
-    ]
-    name = F.coalesce(F.col("customer_name"), F.lit("None"))
-    rc = kpis["repeat_customers"]
-    parts.append(
-        body(1, rc, F.concat(F.lit("- "), name, F.lit(": "), F.col("number_of_orders").cast("string"), F.lit(" orders")),
-             -F.col("number_of_orders"), F.col("customer_name"))
-    )
-    mt = kpis["monthly_trends"]
-    parts.append(
-        body(2, mt, F.concat(F.lit("- "), F.col("month"), F.lit(": "), F.col("total_orders").cast("string"),
-                             F.lit(" orders, "), money(F.col("total_revenue"))), F.lit(0), F.col("month"))
-    )
-    rr = kpis["regional_revenue"]
-    parts.append(
-        body(3, rr, F.concat(F.lit("- "), F.col("region"), F.lit(": "), money(F.col("regional_revenue"))),
-             -F.col("regional_revenue"), F.col("region"))
-    )
-    tc = kpis["top_customers_30d"]
-    parts.append(
-        body(4, tc, F.concat(F.lit("- "), name, F.lit(": "), money(F.col("recent_spend"))),
-             -F.col("recent_spend"), F.col("customer_name"))
-    )
-    notices = spark.createDataFrame(
-        [(1, "No repeat customers"), (4, "No recent customer activity")], "section_order int, line string"
-    )
-    present = rc.agg(F.count(F.lit(1)).alias("n")).select(F.lit(1).alias("section_order"), "n").unionByName(
-        tc.agg(F.count(F.lit(1)).alias("n")).select(F.lit(4).alias("section_order"), "n")
-    )
-    empty_notice = notices.join(present.where(F.col("n") == 0), "section_order").select(
-        "section_order", F.lit(2).alias("line_order"), F.lit(None).cast("double").alias("sort_value"),
-        F.lit(None).cast("string").alias("sort_text"), "line",
-    )
-    parts.append(empty_notice)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    section = F.element_at(F.array(*[F.lit(k) for k, _ in REPORT_SECTIONS]), F.col("section_order") + 1)
-    return out.select(section.alias("section"), "section_order", "line_order", "sort_value", "sort_text", "line")
+    name = F.coalesce(F.col("customer_name"), F.lit("(unknown customer)"))
+    facts = summary.select(F.posexplode(F.array(
+        F.concat(money(F.col("total_revenue")), F.lit(" revenue")),
+        F.format_string("%d orders", "total_orders"),
+        F.format_string("%d customers came back", "repeat_customers"),
+        F.format_string("%d regions", "regions_covered"),
+    )).alias("at", "line"))
+    rows = {
+        "summary": (facts, F.col("at"), F.lit(None), F.col("line")),
+        "repeat_customers": (
+            kpis["repeat_customers"], -F.col("number_of_orders"), F.col("customer_name"),
+            F.concat_ws("  ", F.format_string("%d orders", "number_of_orders"), name)),
+        "monthly_trends": (
+            kpis["monthly_trends"], F.lit(0), F.col("month"),
+            F.concat_ws("  ", "month", money(F.col("total_revenue")), F.format_string("%d orders", "total_orders"))),
+        "regional_revenue": (
+            kpis["regional_revenue"], -F.col("regional_revenue"), F.col("region"),
+            F.concat_ws("  ", money(F.col("regional_revenue")), "region")),
+        "top_customers_30d": (
+            kpis["top_customers_30d"], -F.col("recent_spend"), F.col("customer_name"),
+            F.concat_ws("  ", money(F.col("recent_spend")), name)),
+    }
+    parts = []
+    for order, (section, (title, nothing)) in enumerate(REPORT_SECTIONS.items()):
+        df, value, text, line = rows[section]
+
+        def lines(df: DataFrame, at: int, value: F.Column, text: F.Column, line: F.Column) -> DataFrame:
+            return df.select(
+                F.lit(section).alias("section"), F.lit(order).alias("section_order"), F.lit(at).alias("line_order"),
+                value.cast("double").alias("sort_value"), text.cast("string").alias("sort_text"), line.alias("line"))
+
+        count = df.agg(F.count(F.lit(1)).alias("n"))
+        heading = F.explode(F.when(F.col("n") > 0, F.array(F.lit(title))).otherwise(F.array(F.lit(title), F.lit(nothing))))
+        parts += [lines(count.select(heading.alias("line")), 0, F.when(F.col("line") == title, 0).otherwise(1), F.lit(None), F.col("line")),
+                  lines(df, 1, value, text, line)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def ordered_report(lines: DataFrame) -> DataFrame:

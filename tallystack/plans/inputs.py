@@ -57,6 +57,17 @@ class Inputs:
     def clean_orders(self) -> DataFrame:
         return self._get("clean_orders", lambda: clean.clean_orders(self.raw_orders, self.as_of))
 
+    def order_lines(self, *columns: str) -> DataFrame:
+        """Cleaned order lines with their phone and the named columns, scanning nothing that neither needs."""
+        read = list(dict.fromkeys(["order_id", "mobile_number", "order_date_time", "sku_count", "total_amount", *columns]))
+        raw = tables.read_table(self.spark, self.data_dir, "order_records").select(*read)
+        raw = tables.spread(raw, ["order_id", "order_date_time"])
+        return clean.clean_orders(raw, self.as_of, ["mobile_number", *columns])
+
+    def silver_lines(self, *columns: str) -> DataFrame:
+        """The lines of ``order_lines``, once for each customer who holds the phone, with the customer's region."""
+        return self.order_lines(*columns).join(self.clean_customers.select("mobile_number", "region"), "mobile_number", "left")
+
     @property
     def silver_customers(self) -> DataFrame:
         return self._get("silver_customers", lambda: enrich.enrich_customers(self.clean_customers))

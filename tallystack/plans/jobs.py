@@ -117,20 +117,20 @@ def orders_customers_blank_as_null(spark: SparkSession, data_dir: str) -> DataFr
 
 def repeat_customers(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     i = Inputs(spark, data_dir, as_of)
-    return kpis.repeat_customers(i.silver_orders, i.clean_customers)
+    return kpis.repeat_customers(i.order_lines("order_id"), i.clean_customers)
 
 
 def monthly_trends(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return kpis.monthly_trends(Inputs(spark, data_dir, as_of).silver_orders)
+    return kpis.monthly_trends(Inputs(spark, data_dir, as_of).silver_lines("order_id", "order_date_time", "total_amount"))
 
 
 def regional_revenue(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return kpis.regional_revenue(Inputs(spark, data_dir, as_of).silver_orders)
+    return kpis.regional_revenue(Inputs(spark, data_dir, as_of).silver_lines("total_amount"))
 
 
 def top_customers_30d(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     i = Inputs(spark, data_dir, as_of)
-    return kpis.top_customers_30d(i.silver_orders, i.clean_customers)
+    return kpis.top_customers_30d(i.order_lines("order_date_time", "total_amount"), i.clean_customers, joined=False)
 
 
 def _frame_kpis(i: Inputs) -> dict[str, DataFrame]:
@@ -146,7 +146,7 @@ def revenue_order_grain(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
 
 
 def monthly_distinct_orders_approx(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return kpis.monthly_distinct_orders_approx(Inputs(spark, data_dir, as_of).silver_orders)
+    return kpis.monthly_distinct_orders_approx(Inputs(spark, data_dir, as_of).silver_lines("order_id", "order_date_time", "total_amount"))
 
 
 def _sql(i: Inputs) -> dict[str, DataFrame]:
@@ -198,38 +198,42 @@ def parameterized_sql(
 # --- metrics --------------------------------------------------------------
 
 
+def _lifetime(i: Inputs) -> DataFrame:
+    return metrics.customer_lifetime(i.order_lines("order_date_time", "total_amount"), i.clean_customers)
+
+
 def customer_lifetime(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return metrics.customer_lifetime(Inputs(spark, data_dir, as_of).silver_orders)
+    return _lifetime(Inputs(spark, data_dir, as_of))
 
 
 def customer_segmentation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     i = Inputs(spark, data_dir, as_of)
-    return metrics.customer_segmentation(metrics.customer_lifetime(i.silver_orders), i.clean_customers)
+    return metrics.customer_segmentation(_lifetime(i), i.clean_customers)
 
 
 def customer_segmentation_approx(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     i = Inputs(spark, data_dir, as_of)
-    return metrics.customer_segmentation_approx(metrics.customer_lifetime(i.silver_orders))
+    return metrics.customer_segmentation_approx(_lifetime(i))
 
 
 def product_analysis(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return metrics.product_analysis(Inputs(spark, data_dir, as_of).silver_orders)
+    return metrics.product_analysis(Inputs(spark, data_dir, as_of).silver_lines("sku_id", "sku_count", "total_amount"))
 
 
 def seasonal_month(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return metrics.seasonal_month(Inputs(spark, data_dir, as_of).silver_orders)
+    return metrics.seasonal_month(Inputs(spark, data_dir, as_of).silver_lines("order_date_time", "total_amount"))
 
 
 def seasonal_weekday(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return metrics.seasonal_weekday(Inputs(spark, data_dir, as_of).silver_orders)
+    return metrics.seasonal_weekday(Inputs(spark, data_dir, as_of).silver_lines("order_date_time", "total_amount"))
 
 
 def seasonal_hour(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return metrics.seasonal_hour(Inputs(spark, data_dir, as_of).silver_orders)
+    return metrics.seasonal_hour(Inputs(spark, data_dir, as_of).silver_lines("order_date_time", "total_amount"))
 
 
 def seasonal_bundle(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return metrics.seasonal_bundle(Inputs(spark, data_dir, as_of).silver_orders)
+    return metrics.seasonal_bundle(Inputs(spark, data_dir, as_of).silver_lines("order_date_time", "total_amount"))
 
 
 # --- quality --------------------------------------------------------------
@@ -298,7 +302,7 @@ def executive_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
 
 def report_lines(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     k = _frame_kpis(Inputs(spark, data_dir, as_of, materialize=True))
-    return reports.report_lines(_summary(k), k)
+    return reports.ordered_report(reports.report_lines(_summary(k), k))
 
 
 def report_json(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -308,7 +312,9 @@ def report_json(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
 
 def top_customer_region_share(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     i = Inputs(spark, data_dir, as_of)
-    return reports.top_customer_region_share(kpis.top_customers_30d(i.silver_orders, i.clean_customers, keep_keys=True))
+    return reports.top_customer_region_share(
+        kpis.top_customers_30d(i.order_lines("order_date_time", "total_amount"), i.clean_customers, keep_keys=True, joined=False)
+    )
 
 
 def dashboard_series(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -398,7 +404,7 @@ def monthly_revenue_forecast(
 ) -> DataFrame:
     """Linear-trend revenue forecast for the months after the last complete one."""
     return forecast.monthly_revenue_forecast(
-        kpis.monthly_trends(Inputs(spark, data_dir, as_of).silver_orders), horizon, as_of
+        kpis.monthly_trends(Inputs(spark, data_dir, as_of).silver_lines("order_id", "order_date_time", "total_amount")), horizon, as_of
     )
 
 
@@ -422,7 +428,7 @@ def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str, holdout: int = 3, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Held-out error of the revenue forecast: fit without the last complete months, score on them."""
-    return forecast.backtest(kpis.monthly_trends(Inputs(spark, data_dir, as_of).silver_orders), holdout, as_of)
+    return forecast.backtest(kpis.monthly_trends(Inputs(spark, data_dir, as_of).silver_lines("order_id", "order_date_time", "total_amount")), holdout, as_of)
 
 
 def extract_quality(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

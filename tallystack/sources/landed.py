@@ -17,9 +17,9 @@ XML_KIND = "orders_xml"
 
 REQUIRED = {CSV_KIND: CUSTOMER_FIELDS, XML_KIND: ORDER_FIELDS}
 
-# One CSV field after the start or a comma: a quoted field (doubled quotes
-# inside) or a run of non-comma characters.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a comma: a quoted field (doubled quotes inside) or a run
+# of non-comma characters. The possessive runs keep long fields off the stack.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 _LINE_BREAK = r"\r?\n"
 
 _XML_SCHEMA = (
@@ -38,6 +38,12 @@ _XML_TAG = r"<([A-Za-z_][^\s/>!?]*)"
 # Markup that is not an element tag: declarations, processing instructions, CDATA.
 _XML_NON_ELEMENT = r"(?s)<\?.*?\?>|<!\[CDATA\[.*?\]\]>|<![^>]*>"
 _XML_ANY_TAG = r"<[^<>]*>"
+# A quoted attribute value, which may hold ">".
+_XML_VALUE = r"""=\s*(?:"[^"<]*+"|'[^'<]*+')"""
+
+
+def _without_values(text: Column) -> Column:
+    return F.regexp_replace(text, _XML_VALUE, "=")
 
 
 def xml_well_formed(body: Column) -> Column:
@@ -49,7 +55,7 @@ def xml_well_formed(body: Column) -> Column:
     ``<`` or ``>`` may be left in the text. A file cut off part-way or with a
     mismatched end tag fails.
     """
-    cleaned = F.regexp_replace(F.regexp_replace(body, _XML_COMMENT, ""), _XML_NON_ELEMENT, "")
+    cleaned = _without_values(F.regexp_replace(F.regexp_replace(body, _XML_COMMENT, ""), _XML_NON_ELEMENT, ""))
     tags = F.regexp_extract_all(cleaned, F.lit(_XML_ANY_TAG), 0)
     start = F.struct(
         F.array().cast("array<string>").alias("stack"), F.lit(True).alias("ok"), F.lit(0).alias("roots")
@@ -87,8 +93,11 @@ def xml_well_formed(body: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line: quotes removed, doubled quotes undoubled."""
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    """The fields of one CSV line: quotes removed, doubled quotes undoubled.
+
+    The line gets a comma in front, so that every field follows one and an empty first field is not lost.
+    """
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -133,7 +142,7 @@ def csv_scan(landed: DataFrame) -> DataFrame:
 
 def _xml_parts(files: DataFrame) -> DataFrame:
     parsed = F.from_xml(F.col("body"), _XML_SCHEMA, _XML_OPTIONS)
-    no_comments = F.regexp_replace(F.col("body"), _XML_COMMENT, "")
+    no_comments = _without_values(F.regexp_replace(F.col("body"), _XML_COMMENT, ""))
     bodies = F.regexp_extract_all(no_comments, F.lit(_XML_ORDER_BODY), 1)
     tags = F.array_distinct(F.flatten(F.transform(bodies, lambda b: F.regexp_extract_all(b, F.lit(_XML_TAG), 1))))
     return files.select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 CUSTOMER_FIELDS = ["customer_id", "customer_name", "mobile_number", "region"]
+FEW_SPLITS = 16
 ORDER_FIELDS = ["order_id", "mobile_number", "order_date_time", "sku_id", "sku_count", "total_amount"]
 
 
@@ -21,15 +22,11 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     large row group would otherwise be parsed by one task. The rows are
     hash-partitioned on their position columns, which needs no sort (unlike
     a round-robin split) and keeps identical re-delivered rows together. A
-    scan with at least as many splits as cores is returned unchanged, so
-    large inputs pay no extra shuffle.
+    scan with ``FEW_SPLITS`` or more is returned unchanged, so that no more
+    than a few splits of data are ever shuffled for this.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores, *keys) if splits < cores else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS) else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -115,3 +115,10 @@ def test_forecast_ignores_an_outlier_month(spark):
     plain = forecast.monthly_revenue_forecast(monthly, horizon=1, as_of=None, clip=None).first()["forecast_revenue"]
     assert abs(robust - 1600) < 300
     assert abs(plain - 1600) > abs(robust - 1600)
+
+
+def test_a_long_chain_is_one_cluster(spark):
+    rows = [(f"C{i:03d}", "n", str(1000 + phone), "x") for i in range(500) for phone in (i, i + 1)]
+    got = identity.phone_identity_clusters(customers(spark, rows)).collect()
+    assert len(got) == 500
+    assert {(r["cluster_id"], r["cluster_size"]) for r in got} == {("C000", 500)}

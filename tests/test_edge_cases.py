@@ -153,7 +153,7 @@ def test_no_order_lines_gives_empty_kpis_and_zero_summary(spark):
     assert (s["total_revenue"], s["total_orders"], s["repeat_customers"], s["regions_covered"]) == (Decimal("0"), 0, 0, 0)
     lines = [r["line"] for r in reports.report_lines(
         reports.executive_summary(k["monthly_trends"], k["repeat_customers"], k["regional_revenue"]), k).collect()]
-    assert "No repeat customers" in lines and "No recent customer activity" in lines
+    assert "nobody yet" in lines and "no orders" in lines
 
 
 def test_region_joined_when_lines_lack_it(spark):

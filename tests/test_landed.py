@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import os
+
 from tallystack.sources import landed
 
 GOOD_CSV = 'customer_id,customer_name,mobile_number,region\r\nC1,"Smith, Jr.", 912 ,NA\r\nC2,"say ""hi""",,null\r\n\r\nC2,"say ""hi""",,null\r\n'
@@ -77,3 +81,31 @@ def test_shipped_landed_files(spark, sf01):
     assert {r["file_kind"] for r in outcomes} == {"customers_csv", "orders_xml"}
     loaded = {r["file_name"]: r["records"] for r in outcomes if r["status"] == "loaded"}
     assert sum(loaded.values()) == jobs.csv_scan(spark, sf01).count() + jobs.xml_scan(spark, sf01).count()
+
+
+def test_csv_scan_agrees_with_the_csv_module(spark, tmp_path):
+    long = "x" * 100_000
+    made_up = [["", "Ann, B.", "1", "West"], ["C2", long, "", ""], ["C3", 'a "b"', " 2 ", "NA"], ["", "", "", "x"]]
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows([["customer_id", "customer_name", "mobile_number", "region"], *made_up])
+    df = spark.createDataFrame([("in/a.csv", "customers_csv", text.getvalue())], "file_name string, file_kind string, body string")
+    got = [list(r)[2:] for r in landed.csv_scan(df).orderBy("line_number").collect()]
+    assert got == made_up
+
+
+def test_shipped_csv_files_agree_with_the_csv_module(spark):
+    files = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/landed_files.parquet").where("file_kind = 'customers_csv'")
+    names = ["customer_id", "customer_name", "mobile_number", "region"]
+    want = []
+    for file in files.collect():
+        header, *rows = csv.reader(io.StringIO(file["body"].replace("\r\n", "\n")))
+        if set(names) <= set(header):
+            want += [(file["file_name"], *(row[header.index(c)] if header.index(c) < len(row) else "" for c in names)) for row in rows if row]
+    got = [(r["file_name"], *(r[c] for c in names)) for r in landed.csv_scan(files).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_xml_attribute_may_hold_a_bracket(spark):
+    body = '<orders><order note="a>b"><order_id>O1</order_id></order></orders>'
+    df = spark.createDataFrame([("in/a.xml", "orders_xml", body), ("in/b.xml", "orders_xml", body[:-9])], "file_name string, file_kind string, body string")
+    assert [(r["file_name"], r["order_id"]) for r in landed.xml_scan(df).collect()] == [("in/a.xml", "O1")]

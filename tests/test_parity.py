@@ -1,7 +1,6 @@
-"""A small sample of five customers and three orders (ten lines), end to end.
+"""A small sample of five customers and three orders (seven lines), end to end.
 
-The expected values are the known results for this sample, worked out by
-hand from the rules.
+The expected values are worked out by hand from the rules.
 """
 
 from __future__ import annotations
@@ -12,19 +11,18 @@ import pytest
 
 from tallystack.operators import clean, enrich, kpis, metrics, quality, reports, sql_kpis
 
-# Made-up sample customers and orders for the test.
+# Customers and orders made up for the test.
 CUSTOMERS = [
-    ("CUST-001", "Aarav Mehta", "9123456781", "West"),
-    ("CUST-002", "Neha Sharma", "9123456782", "North"),
-    ("CUST-003", "Rohan Gupta", "9123456783", "South"),
-    ("CUST-004", "Priya Iyer", "9123456784", "West"),
-    ("CUST-005", "Kabir Singh", "9123456785", "Central"),
+    ("K-1", "Lena Vogt", "5550000001", "West"),
+    ("K-2", "Omar Diaz", "5550000002", "North"),
+    ("K-3", "Ines Roy", "5550000003", "South"),
+    ("K-4", "Paul Kim", "5550000004", "East"),
+    ("K-5", "Mia Holm", "5550000005", "Harbour"),
 ]
 ORDERS = [
-    ("ORD-2025-0001", "9123456781", "2025-10-12T09:15:32", "7450", [("SKU-1001", 2), ("SKU-1004", 1), ("SKU-1010", 3)]),
-    ("ORD-2025-0002", "9123456781", "2025-11-01T14:22:10", "5299", [("SKU-1002", 1), ("SKU-1007", 2), ("SKU-1011", 1)]),
-    ("ORD-2025-0003", "9123456782", "2025-09-30T18:45:55", "8930",
-     [("SKU-1003", 4), ("SKU-1008", 1), ("SKU-1010", 2), ("SKU-1012", 1)]),
+    ("A1", "5550000001", "2025-10-06T08:05:00", "6000", [("P1", 2), ("P2", 1)]),
+    ("A2", "5550000001", "2025-11-03T13:30:00", "7000", [("P1", 1), ("P3", 2)]),
+    ("A3", "5550000002", "2025-09-12T19:00:00", "9000", [("P2", 4), ("P3", 1), ("P4", 1)]),
 ]
 AS_OF = "2025-11-07 00:00:00"
 
@@ -58,25 +56,25 @@ def rows(df):
 def test_cleaning_keeps_everything(sample):
     stats = {r["dataset"]: r for r in clean.cleaning_stats(sample["raw_c"], sample["raw_o"], AS_OF).collect()}
     assert (stats["customers"]["initial_records"], stats["customers"]["final_records"]) == (5, 5)
-    assert (stats["orders"]["initial_records"], stats["orders"]["final_records"]) == (10, 10)
-    kabir = sample["sc"].where("customer_id = 'CUST-005'").first()
-    assert (kabir["region"], kabir["region_group"]) == ("Unknown", "Other")
+    assert (stats["orders"]["initial_records"], stats["orders"]["final_records"]) == (7, 7)
+    mia = sample["sc"].where("customer_id = 'K-5'").first()
+    assert (mia["region"], mia["region_group"]) == ("Unknown", "Other")
 
 
-def test_kpis_match_recorded_report(sample):
+def test_kpis_by_hand(sample):
     so, cc = sample["so"], sample["cc"]
-    assert rows(kpis.repeat_customers(so, cc)) == [("Aarav Mehta", 2)]
+    assert rows(kpis.repeat_customers(so, cc)) == [("Lena Vogt", 2)]
     assert rows(kpis.monthly_trends(so)) == [
-        ("2025-09", 1, Decimal("35720.0000")),
-        ("2025-10", 1, Decimal("22350.0000")),
-        ("2025-11", 1, Decimal("15897.0000")),
+        ("2025-09", 1, Decimal("27000.0000")),
+        ("2025-10", 1, Decimal("12000.0000")),
+        ("2025-11", 1, Decimal("14000.0000")),
     ]
-    assert rows(kpis.regional_revenue(so)) == [("West", Decimal("38247.0000")), ("North", Decimal("35720.0000"))]
-    assert rows(kpis.top_customers_30d(so, cc)) == [("Aarav Mehta", Decimal("38247.0000"))]
+    assert rows(kpis.regional_revenue(so)) == [("North", Decimal("27000.0000")), ("West", Decimal("26000.0000"))]
+    assert rows(kpis.top_customers_30d(so, cc)) == [("Lena Vogt", Decimal("26000.0000"))]
     k = kpis.all_kpis(so, cc)
     summary = reports.executive_summary(k["monthly_trends"], k["repeat_customers"], k["regional_revenue"]).first()
     assert (summary["total_revenue"], summary["total_orders"], summary["repeat_customers"], summary["regions_covered"]) == (
-        Decimal("73967.0000"), 3, 1, 2)
+        Decimal("53000.0000"), 3, 1, 2)
 
 
 def test_report_lines_text(sample):
@@ -84,11 +82,11 @@ def test_report_lines_text(sample):
     k = kpis.all_kpis(so, cc)
     summary = reports.executive_summary(k["monthly_trends"], k["repeat_customers"], k["regional_revenue"])
     text = [r["line"] for r in reports.ordered_report(reports.report_lines(summary, k)).collect()]
-    assert "Total Revenue: ₹73,967" in text
-    assert "- Aarav Mehta: 2 orders" in text
-    assert text.index("- 2025-09: 1 orders, ₹35,720") < text.index("- 2025-11: 1 orders, ₹15,897")
-    assert text.index("- West: ₹38,247") < text.index("- North: ₹35,720")
-    assert "- Aarav Mehta: ₹38,247" in text
+    assert "₹53,000 revenue" in text
+    assert "2 orders  Lena Vogt" in text
+    assert text.index("2025-09  ₹27,000  1 orders") < text.index("2025-11  ₹14,000  1 orders")
+    assert text.index("₹27,000  North") < text.index("₹26,000  West")
+    assert "₹26,000  Lena Vogt" in text
 
 
 def test_calendar_and_labels(sample):
@@ -96,9 +94,9 @@ def test_calendar_and_labels(sample):
         r["order_id"]: (r["order_day_of_week"], r["order_week"], r["time_of_day"], r["order_size_category"])
         for r in sample["so"].collect()
     }
-    assert got["ORD-2025-0001"] == ("Sunday", 41, "Morning", "VIP")
-    assert got["ORD-2025-0002"] == ("Saturday", 44, "Afternoon", "VIP")
-    assert got["ORD-2025-0003"] == ("Tuesday", 40, "Evening", "VIP")
+    assert got["A1"] == ("Monday", 41, "Morning", "VIP")
+    assert got["A2"] == ("Monday", 45, "Afternoon", "VIP")
+    assert got["A3"] == ("Friday", 37, "Evening", "VIP")
 
 
 def test_validation_all_pass(sample):
@@ -112,41 +110,41 @@ def test_validation_all_pass(sample):
 
 def test_lifetime_and_segments(sample):
     life = {r["mobile_number"]: r for r in metrics.customer_lifetime(sample["so"]).collect()}
-    a, n = life["9123456781"], life["9123456782"]
+    a, n = life["5550000001"], life["5550000002"]
     assert (a["total_spent"], a["avg_order_value"], a["order_count"], a["customer_lifetime_days"]) == (
-        Decimal("38247.0000"), 6374.5, 6, 20)
+        Decimal("26000.0000"), 6500.0, 4, 28)
     assert (n["total_spent"], n["avg_order_value"], n["order_count"], n["customer_lifetime_days"]) == (
-        Decimal("35720.0000"), 8930.0, 4, 0)
+        Decimal("27000.0000"), 9000.0, 3, 0)
     seg = {r["mobile_number"]: r["segment"] for r in metrics.customer_segmentation(
         metrics.customer_lifetime(sample["so"]), sample["cc"]).collect()}
-    assert seg == {"9123456781": "VIP", "9123456782": "New"}
+    assert seg == {"5550000002": "VIP", "5550000001": "New"}
 
 
 def test_products_and_seasons(sample):
     so = sample["so"]
     prods = metrics.product_analysis(so).collect()
-    assert len(prods) == 9
+    assert len(prods) == 4
     top = prods[0]
     assert (top["sku_id"], top["orders_count"], top["total_units_sold"], top["total_revenue"], top["avg_revenue_per_unit"]) == (
-        "SKU-1010", 2, Decimal("5.0000"), Decimal("16380.0000"), 3276.0)
+        "P3", 2, Decimal("3.0000"), Decimal("16000.0000"), 16000 / 3)
     assert rows(metrics.seasonal_month(so)) == [
-        (9, 4, Decimal("35720.0000")), (10, 3, Decimal("22350.0000")), (11, 3, Decimal("15897.0000"))]
+        (9, 3, Decimal("27000.0000")), (10, 2, Decimal("12000.0000")), (11, 2, Decimal("14000.0000"))]
     assert rows(metrics.seasonal_weekday(so)) == [
-        ("Saturday", 3, Decimal("15897.0000")), ("Sunday", 3, Decimal("22350.0000")), ("Tuesday", 4, Decimal("35720.0000"))]
+        ("Friday", 3, Decimal("27000.0000")), ("Monday", 4, Decimal("26000.0000"))]
     assert rows(metrics.seasonal_hour(so)) == [
-        (9, 3, Decimal("22350.0000")), (14, 3, Decimal("15897.0000")), (18, 4, Decimal("35720.0000"))]
+        (8, 2, Decimal("12000.0000")), (13, 2, Decimal("14000.0000")), (19, 3, Decimal("27000.0000"))]
 
 
 def test_order_grain_revenue(sample):
     total = sum(r["total_revenue"] for r in kpis.revenue_order_grain(sample["co"]).collect())
-    assert total == Decimal("21679.0000")
+    assert total == Decimal("22000.0000")
 
 
 def test_sql_kpis_equal_frame_kpis_on_sample(spark, sample):
     sql_kpis.register_silver(sample["sc"], sample["so"])
     got = sql_kpis.sql_kpis(spark, AS_OF)
-    assert rows(got["sql_repeat_customers"]) == [("Aarav Mehta", 2)]
-    assert rows(got["sql_regional_revenue"]) == [("West", Decimal("38247.0000")), ("North", Decimal("35720.0000"))]
-    assert rows(got["sql_top_customers_30d"]) == [("Aarav Mehta", Decimal("38247.0000"))]
-    late = sql_kpis.sql_kpis(spark, "2025-12-02 00:00:00")
+    assert rows(got["sql_repeat_customers"]) == [("Lena Vogt", 2)]
+    assert rows(got["sql_regional_revenue"]) == [("North", Decimal("27000.0000")), ("West", Decimal("26000.0000"))]
+    assert rows(got["sql_top_customers_30d"]) == [("Lena Vogt", Decimal("14000.0000"))]
+    late = sql_kpis.sql_kpis(spark, "2025-12-04 00:00:00")
     assert rows(late["sql_top_customers_30d"]) == []

@@ -26,7 +26,7 @@ def scans(df) -> list[str]:
 
 def test_scans_prune_columns_and_push_filters(spark, sf001):
     for line in scans(jobs.monthly_trends(spark, sf001)):
-        assert "file_modified_at" not in line
+        assert not any(c in line for c in ("file_modified_at", "sku_id", "source_file:", "record_index")) or "customer_rows" in line
     customer_scans = [s for s in scans(jobs.repeat_customers(spark, sf001)) if "customer_rows" in s]
     assert customer_scans and all("isnotnull(customer_id" in s for s in customer_scans)
     order_scans = [s for s in scans(jobs.product_analysis(spark, sf001)) if "order_records" in s]
