@@ -14,12 +14,10 @@ from tallystack.llm.mixing import mix_sources
 from tallystack.llm.near_duplicates import near_duplicate_groups
 from tallystack.llm.packing import default_tokenizer, pack_documents
 from tallystack.llm.quality import THRESHOLD, quality_model, score_documents
-from tallystack.llm.secrets import find_secrets, labelled_samples, train_ratios
-from tallystack.settings import shared_dir, new_run_id
+from tallystack.llm.secrets import labelled_samples, mask_secrets, train_ratios
+from tallystack.settings import new_run_id, shared_dir
 from tallystack.sources.tables import read_table
 
-MASK = "[secret]"
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model does not reject."""
@@ -33,25 +31,12 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return docs.join(firsts, "doc_id", "left_semi")
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, every secret in their texts replaced by a mark; ``n_chars`` follows the text."""
-    found = find_secrets(docs, train_ratios(labelled_samples(docs)), keep=docs.columns)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def step(state, span):
-        before = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        mark = F.when(span["start"] >= state["at"], F.lit(MASK)).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], before, mark).alias("text"))
-
-    def finish(state):
-        return F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-
-    spans = F.array_sort(F.concat("patterns", "random"))
-    text = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(F.col("text"))
-    masked = found.withColumn("text", text)
+    masked = mask_secrets(docs, train_ratios(labelled_samples(docs)))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(docs.columns)
+    return masked
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +52,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality", keep_good),
     ("near_duplicates", keep_distinct),
-    ("secrets", mask_secrets),
+    ("secrets", hide_secrets),
     ("mixing", balance_sources),
     ("packing", pack),
 ]

@@ -153,5 +153,5 @@ def whole_numbers(vector: str, steps: int) -> Column:
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
     """The k highest inner products with other embeddings for each embedding whose id is divisible by ``every``."""
     table = read_table(spark, data_dir, "embeddings").select("vec_id", whole_numbers("embedding", 256).alias("vector"))
-    table = table.where("vector is not null")
+    table = table.where("vec_id is not null and vector is not null")
     return highest_products(table, table.where(F.col("vec_id") % every == 0), k)

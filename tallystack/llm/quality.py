@@ -133,12 +133,17 @@ def _quality(text: np.ndarray, size: np.ndarray, likely: np.ndarray, texts: int)
 
 
 def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LineModel:
-    """Fit the field on at most ``documents`` rows of (doc_id, text, quality 0 or 1), picked by the hash of doc_id."""
+    """Fit the field on at most ``documents`` rows of (doc_id, text, quality 0 or 1), picked by the hash of doc_id.
+
+    Other labels are ignored. Labels of one kind, or none at all, give a model with the same score for every text:
+    high without bad documents, low without good ones.
+    """
     sample = labelled.where("quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     rows = sample.select("text", "quality").toArrow()
     wanted = rows["quality"].to_numpy().astype(float)
     if len(set(wanted)) < 2:
-        raise ValueError("training needs both good and bad documents")
+        odds = np.log((wanted.sum() + 1) / max(len(wanted) - wanted.sum(), 1e-20))
+        return LineModel(np.zeros(3 * FEATURES + 1), np.zeros((2, 2)), 0.0, float(odds))
     parts, seen = [], 0
     for chunk in chunks(rows.to_batches(), "text"):
         text, size, features = line_features(chunk.column("text"))

@@ -82,7 +82,7 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
                 [ids, (places - offsets[row]).astype(np.int32), grams, _heads(data, places)], names=["doc_id", "place", "gram", "head"]
             )
 
-    found = texts.mapInArrow(find, "doc_id long, place int, gram long, head long")
+    found = texts.where("doc_id is not null").mapInArrow(find, "doc_id long, place int, gram long, head long")
     often = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     return found.join(often, "gram", "left_semi").select("doc_id", "place", "head")
 
@@ -245,7 +245,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     ``documents`` has a unique integer ``doc_id`` and ``text`` (null: empty); other columns are ignored. ``spans`` are
     the maximal removed byte ranges, end exclusive; ``kept`` is the rest, which may cut a character. A repeat may lie
-    in the same document and overlap itself, but never runs from one document into another.
+    in the same document and overlap itself, but never runs from one document into another. A repeated row counts as
+    a second document; a row without an id is kept whole and compared with none.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 

@@ -8,7 +8,6 @@ column expression, so texts never leave the JVM.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,16 +84,11 @@ def _mean_ratio(value: Column, ratios: Column) -> Column:
     return F.aggregate(states, start, step)["total"] / (F.length(value) - 1)
 
 
-def find_secrets(documents: DataFrame, ratios: list[float], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """(``keep``, patterns, random): spans of the fixed patterns, and spans that only the character models find.
-
-    Spans are (start, end, kind) in code points, end exclusive; kinds are numbered as in ``PATTERNS``, random ones
-    come last. A null text counts as empty; the columns in ``keep`` are returned as they are.
-    """
+def _with_spans(documents: DataFrame, ratios: list[float]) -> DataFrame:
+    """(row, text, patterns, random): each document as a struct, its text and the spans found in it."""
     text = F.coalesce("text", F.lit(""))
     fixed = F.array_sort(F.concat(*[_matches(text, i, *rule[1:]) for i, rule in enumerate(PATTERNS)]))
-    row = F.struct(*[F.col(c) for c in keep])
-    runs = documents.select(row.alias("row"), text.alias("text"), fixed.alias("patterns"), _matches(text, len(PATTERNS), *RANDOM[1:]).alias("runs"))
+    runs = documents.select(F.struct("*").alias("row"), text.alias("text"), fixed.alias("patterns"), _matches(text, len(PATTERNS), *RANDOM[1:]).alias("runs"))
     table = F.lit(ratios)
 
     def looks_random(run: Column) -> Column:
@@ -102,7 +96,36 @@ def find_secrets(documents: DataFrame, ratios: list[float], keep: Sequence[str]
         known = F.exists("patterns", lambda p: (p["start"] < run["end"]) & (run["start"] < p["end"]))
         return ~known & (_mean_ratio(value, table) >= LEAST_RATIO)
 
-    return runs.select("row.*", "patterns", F.filter("runs", looks_random).alias("random"))
+    return runs.select("row", "text", "patterns", F.filter("runs", looks_random).alias("random"))
+
+
+def find_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
+    """(doc_id, patterns, random): spans of the fixed patterns, and spans that only the character models find.
+
+    Spans are (start, end, kind) in code points, end exclusive; kinds are numbered as in ``PATTERNS``, random ones
+    come last. A null text counts as empty; columns other than ``doc_id`` and ``text`` are ignored.
+    """
+    return _with_spans(documents, ratios).select("row.doc_id", "patterns", "random")
+
+
+def mask_secrets(documents: DataFrame, ratios: list[float], mark: str = "[secret]") -> DataFrame:
+    """The documents, all columns kept, with ``mark`` in their texts in place of every secret.
+
+    Spans that overlap or touch give one mark for the first and none for what the others add. A null text stays null.
+    """
+
+    def step(state: Column, span: Column) -> Column:
+        before = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        shown = F.when(span["start"] >= state["at"], F.lit(mark)).otherwise("")
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], before, shown).alias("text"))
+
+    def finish(state: Column) -> Column:
+        return F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
+
+    spans = F.array_sort(F.concat("patterns", "random"))
+    masked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, finish)
+    text = F.when(F.size(spans) > 0, masked).otherwise(F.col("row.text"))
+    return _with_spans(documents, ratios).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def labelled_samples(documents: DataFrame) -> DataFrame:
