@@ -132,7 +132,12 @@ def test_fingerprints(docs, empty):
 
 
 def test_secrets(spark, docs, empty):
-    ratios = secrets.train_ratios(secrets.labelled_samples(docs))
+    sentence = (
+        "Every morning the keeper of the lighthouse climbed the narrow staircase, polished the great lens and wrote down "
+        "which vessels had passed during the night, where they were heading and whether their captains had answered his signal."
+    )
+    ordinary = spark.range(300).select(F.col("id").alias("doc_id"), F.lit(f"{sentence} {sentence.title()} " * 20).alias("text"))
+    ratios = secrets.train_ratios(secrets.labelled_samples(ordinary))
     # Credentials made up for the test.
     key = "q7Zr1Xk9Tb4Wm2Lp8Vd3Ns6H"
     texts = ['é😀 api_key = "abcd1234ef"; token: short', "id AKIA" + "Z9" * 8, "f" * 31 + " " + "0a" * 16, f"use {key} here", "ordinary interestingly"]
