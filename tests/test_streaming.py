@@ -82,3 +82,11 @@ def test_customer_upsert_equals_rebuild(spark, scratch_dir):
     want = clean.clean_customers(spark.createDataFrame(first + second, CUSTOMER_SCHEMA))
     assert same(got, want)
     assert same(again, want)
+
+
+def test_extracts_dated_long_before_the_newest_are_read(spark, scratch_dir):
+    landing, now = f"{scratch_dir}/landing", time.time()
+    land(spark, landing, "new", extract(2, 5), ORDER_SCHEMA, now)
+    assert ostream.ingest_orders(spark, landing, f"{scratch_dir}/out", AS_OF).count() == 5
+    land(spark, landing, "backfill", extract(1, 4), ORDER_SCHEMA, now - 30 * 86400)
+    assert ostream.ingest_orders(spark, landing, f"{scratch_dir}/out", AS_OF).count() == 9
