@@ -6,10 +6,11 @@
 2. Draw consistent weighted samples (Ioffe's improved scheme) of each document's shingles, weighted by term
    frequency times inverse document frequency. Two documents agree on a sample with a probability equal to
    their weighted Jaccard similarity.
-3. Bands of ``ROWS`` samples are bucket keys. Equal texts enter a bucket once. Within a bucket every text is paired
-   with up to ``HUBS`` hubs, so a bucket of m texts gives at most HUBS * m pairs and buckets of up to HUBS + 1
-   texts are compared in full.
-4. Pairs are verified by their exact weighted Jaccard similarity, and verified pairs joined into groups.
+3. Bands of ``ROWS`` samples are bucket keys. Equal texts enter a bucket once. Every two texts of a bucket are compared
+   by their exact weighted Jaccard similarity. Large buckets are cut into blocks, and each two blocks meet in a cell of
+   their own, so the work of one bucket is spread over many tasks.
+4. A cell returns its texts with the number of texts they are like and the smallest one they are linked to, not its
+   pairs. These links are joined into groups.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystack.llm.words import chunks, mixed, shingles, text_view
+from tallystack.llm.words import CHUNK_BYTES, chunks, mixed, shingles, text_view
 from tallystack.operators.components import connected_components
 from tallystack.sources.tables import read_table
 
 SIMILARITY = 0.8
 BANDS, ROWS = 8, 3  # a pair at similarity 0.8 shares a bucket with probability 0.997
-HUBS = 4
+BLOCK_TEXTS = 1024
+BLOCK_COLUMNS = 4096
 BUCKETS = 1 << 18
 
 _random = np.random.default_rng(7)
@@ -89,33 +91,67 @@ def band_keys(column: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def weighted_jaccard(left: pa.Array, right: pa.Array, idf: np.ndarray) -> np.ndarray:
-    """Similarity of the texts of each row: sum of the smaller shingle weights over sum of the larger ones."""
-    sides = [shingle_counts(left), shingle_counts(right)]
-    keys = [(t.astype(np.uint64) << np.uint64(48)) | h for t, h, _ in sides]
-    weights = [n * idf[_buckets(h)] for _, h, n in sides]
-    shared, i, j = np.intersect1d(*keys, assume_unique=True, return_indices=True)
-    row = (shared >> np.uint64(48)).astype(np.int64)
-    least = np.bincount(row, np.minimum(weights[0][i], weights[1][j]), minlength=len(left))
-    total = sum(np.bincount(t, w, minlength=len(left)) for (t, _, _), w in zip(sides, weights))
+    """Similarity of each text on the left (rows) to each on the right: sum of the smaller shingle weights over sum of the larger ones.
+
+    The n-th occurrence of a shingle in a text counts as a shingle of its own, so that the smaller weights of two texts
+    add up to a product of 0/1 vectors.
+    """
+    texts, keys, weights = [], [], []
+    for side in (left, right):
+        text, hashes, counts = shingle_counts(side)
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        texts.append(np.repeat(text, counts))
+        keys.append(mixed(np.repeat(hashes, counts) + nth.astype(np.uint64) * _STEPS[-1]))
+        weights.append(np.repeat(idf[_buckets(hashes)], counts))
+    total = np.add.outer(*[np.bincount(t, w, minlength=len(side)) for t, w, side in zip(texts, weights, (left, right))])
+    shared = np.intersect1d(*keys)
+    least = np.zeros(total.shape)
+    if len(shared):
+        places = [np.searchsorted(shared, k).clip(max=len(shared) - 1) for k in keys]
+        known = [shared[p] == k for p, k in zip(places, keys)]
+        for start in range(0, len(shared), BLOCK_COLUMNS):
+            width = min(BLOCK_COLUMNS, len(shared) - start)
+            sides = [np.zeros((n, width)) for n in total.shape]
+            for i, (matrix, value) in enumerate(zip(sides, (weights[0], np.ones(len(keys[1]))))):
+                here = known[i] & (places[i] >= start) & (places[i] < start + width)
+                matrix[texts[i][here], places[i][here] - start] = value[here]
+            least += sides[0] @ sides[1].T
     return least / np.maximum(total - least, 1e-12)
 
 
-def _candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Distinct (doc_id, hub) pairs of texts that share a bucket."""
-    postings = signed.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    orders = [F.col("doc_id"), -F.col("doc_id"), F.xxhash64("doc_id"), F.xxhash64("doc_id", F.lit(1))][:HUBS]
-    hubs = postings.groupBy("band", "key").agg(
-        F.count(F.lit(1)).alias("members"), F.array_distinct(F.array(*[F.min_by("doc_id", o) for o in orders])).alias("hubs")
-    )
-    pairs = postings.join(hubs.where("members > 1"), ["band", "key"]).select("doc_id", F.explode("hubs").alias("hub"))
-    return pairs.where("doc_id != hub").select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct()
+def _cells(signed: DataFrame) -> DataFrame:
+    """(doc_id, bands, band, key, low, high, block): texts to compare, those of block ``low`` with those of block ``high``.
+
+    Rows of one (band, key, low, high) are a cell. Of buckets that hold the same texts only that of the first band is kept.
+    """
+    postings = signed.select("doc_id", "size", "bands", F.posexplode("bands").alias("band", "key"))
+    members = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"members{i}") for i in range(2)]
+    buckets = postings.groupBy("band", "key").agg(F.count(F.lit(1)).alias("texts"), F.sum("size").alias("bytes"), *members).where("texts > 1")
+    buckets = buckets.groupBy("texts", "bytes", "members0", "members1").agg(F.min(F.struct("band", "key")).alias("bucket"))
+    blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("bytes") / CHUNK_BYTES)).cast("int")
+    dealt = postings.drop("size").join(buckets.select("bucket.*", blocks.alias("blocks")), ["band", "key"])
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.select("doc_id", "bands", "band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block")
+
+
+def _linked(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each id on the left and on the right is linked to, directly or through others."""
+    a, b = np.nonzero(near)
+    low, high = left.copy(), right.copy()
+    while True:
+        before = low.copy(), high.copy()
+        np.minimum.at(high, b, low[a])
+        np.minimum.at(low, a, high[b])
+        if (low == before[0]).all() and (high == before[1]).all():
+            return low, high
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, group_id, links): one row per document, ``group_id`` the smallest doc_id of its group.
 
     ``documents`` has a unique integer ``doc_id`` and ``text``; other columns are ignored. ``links`` counts the
-    document's verified pairs. Documents of equal text always share a group; a null text counts as empty, and texts
+    different texts that share a bucket with the document's and are as similar as asked. Documents of equal text always share a group; a null text counts as empty, and texts
     without words match only equal ones. A document like no other is its own group.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -127,26 +163,34 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
             lengths = np.zeros(chunk.num_rows + 1, np.int32)
             lengths[rows + 1] = BANDS
             bands = pa.ListArray.from_arrays(np.cumsum(lengths, dtype=np.int32), keys.ravel())
-            yield pa.record_batch([chunk.column("doc_id"), chunk.column("digest"), bands], names=["doc_id", "digest", "bands"])
+            sizes = np.diff(text_view(chunk.column("text"))[1])
+            yield pa.record_batch([chunk.column("doc_id"), chunk.column("digest"), sizes, bands], names=["doc_id", "digest", "size", "bands"])
 
-    signed = texts.withColumn("digest", F.unhex(F.md5("text"))).mapInArrow(sign, "doc_id long, digest binary, bands array<long>")
+    signed = texts.withColumn("digest", F.unhex(F.md5("text"))).mapInArrow(sign, "doc_id long, digest binary, size long, bands array<long>")
     signed = signed.checkpoint()
-    firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
-    pairs = _candidate_pairs(firsts.select(F.col("first").alias("doc_id"), "bands")).checkpoint()
-
-    ids = pairs.select("doc_id").union(pairs.select("hub")).distinct()
-    compared = texts.join(ids, "doc_id", "left_semi").checkpoint()
-    hubs = compared.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text"))
-    sides = pairs.join(compared, "doc_id").join(hubs, "hub")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text"):
-            near = weighted_jaccard(chunk.column("text"), chunk.column("hub_text"), idf) >= similarity
-            yield pa.record_batch([chunk.column("doc_id"), chunk.column("hub")], names=["doc_id", "hub"]).filter(pa.array(near))
-
-    links = sides.select("doc_id", "hub", "text", "hub_text").mapInArrow(verify, "doc_id long, hub long").checkpoint()
-    groups = connected_components(links, "doc_id", "hub")
-    degree = links.select(F.explode(F.array("doc_id", "hub")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.min_by(F.struct("bands", "size"), "doc_id").alias("signature"))
+    cells = _cells(firsts.select(F.col("first").alias("doc_id"), "signature.*")).checkpoint()
+
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        band, _, low, high = (k.as_py() for k in key)
+        block, ids = table["block"].to_numpy(), table["doc_id"].to_numpy()
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        text = table["text"].combine_chunks()
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        near = weighted_jaccard(text.take(pa.array(left)), text.take(pa.array(right)), idf) >= similarity
+        for earlier in range(band):  # a pair counts in the first bucket that it shares
+            near &= bands[left, earlier][:, None] != bands[right, earlier]
+        if low == high:
+            near = np.triu(near, 1)
+        found = [*zip((left, right), _linked(near, ids[left], ids[right]), (near.sum(1), near.sum(0)))]
+        rows, roots, links = (np.concatenate(x) for x in zip(*found))
+        some = links > 0
+        return pa.table([ids[rows[some]], roots[some], links[some]], names=["doc_id", "root", "links"])
+
+    sides = texts.join(cells, "doc_id").groupBy("band", "key", "low", "high")
+    links = sides.applyInArrow(compare, "doc_id long, root long, links long").checkpoint()
+    groups = connected_components(links, "doc_id", "root")
+    degree = links.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
     distinct = (
         firsts.select("digest", "first")
         .join(groups, F.col("first") == F.col("node"), "left").drop("node")

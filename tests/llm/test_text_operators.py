@@ -47,6 +47,23 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_many_edited_copies_of_one_text(spark, monkeypatch):
+    words = prose(20, 600).split()
+
+    def edited(seed):
+        changed = random.Random(seed).sample(range(0, 600, 10), 3)
+        return " ".join(f"{w}{seed}" if i in changed else w for i, w in enumerate(words))
+
+    # The copies are like the original, but not like each other.
+    texts = [" ".join(words) if i == 57 else edited(i) for i in range(150)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = sorted(near_duplicates.near_duplicate_groups(rows).collect())
+    assert {r["group_id"] for r in whole} == {0}
+    assert [r["links"] for r in whole] == [149 if i == 57 else 1 for i in range(150)]
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 20)
+    assert sorted(near_duplicates.near_duplicate_groups(rows).collect()) == whole
+
+
 def test_samples_agree_as_often_as_texts_are_alike():
     import pyarrow as pa
 
