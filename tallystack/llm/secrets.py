@@ -1,8 +1,9 @@
 """Find credentials in text: fixed patterns, and strings that look random to a pair of character models.
 
 Two first-order Markov models, one of random strings and one of ordinary words, are trained from labelled samples. A long
-run of key characters is taken for a secret when its transitions are likelier among random strings. Everything is a
-column expression, so texts never leave the JVM.
+run of key characters is taken for a secret when some stretch of it, long enough for a key, has transitions that are
+likelier among random strings; so a name or path in front of a key doesn't hide it. Everything is a column expression, so
+texts never leave the JVM.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ RANDOM = ("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 STATES = len(ALPHABET) + 1  # any other character is state 0
-LEAST_RATIO = 1.0  # mean log-likelihood ratio of a transition
+LEAST_RATIO = 1.0  # mean log-likelihood ratio of a transition in a stretch as long as the shortest key, or longer
 SAMPLE_DOCUMENTS = 500
 SAMPLE_SECRETS = 20_000
 
@@ -73,15 +74,39 @@ def train_ratios(samples: DataFrame) -> list[float]:
     return [log_likely(True, s) - log_likely(False, s) for s in range(STATES * STATES)]
 
 
-def _mean_ratio(value: Column, ratios: Column) -> Column:
-    states = F.transform(F.split(value, ""), _state)
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(-1).alias("last"))
+def _has_random_stretch(value: Column, ratios: Column) -> Column:
+    """Whether any stretch of a string, of as many characters as a random key has at least, reaches LEAST_RATIO on average.
 
-    def step(so_far: Column, state: Column) -> Column:
-        ratio = F.when(so_far["last"] < 0, 0.0).otherwise(F.get(ratios, so_far["last"] * STATES + state))
-        return F.struct((so_far["total"] + ratio).alias("total"), state.alias("last"))
+    With LEAST_RATIO taken from every ratio, that is a stretch whose sum is not negative. The best one that ends at a
+    transition is the last ``steps`` transitions, and the best sum that ends just before them if that is positive.
+    """
+    steps = RANDOM[3] - 1
+    states, n = F.transform(F.split(value, ""), _state), F.length(value) - 1
+    gains = F.zip_with(F.slice(states, 1, n), F.slice(states, 2, n), lambda a, b: F.get(ratios, a * STATES + b) - LEAST_RATIO)
+    left = F.slice(F.concat(F.array_repeat(F.lit(0.0), steps), gains), 1, n)
+
+    def step(state: Column, gain: Column) -> Column:
+        last = state["last"] + gain["new"] - gain["left"]
+        before = F.greatest(state["before"], F.lit(0.0)) + gain["left"]
+        found = state["found"] | ((state["at"] >= steps) & (last + F.greatest(before, F.lit(0.0)) >= 0))
+        return F.struct((state["at"] + 1).alias("at"), last.alias("last"), before.alias("before"), found.alias("found"))
+
+    start = F.struct(F.lit(1).alias("at"), F.lit(0.0).alias("last"), F.lit(0.0).alias("before"), F.lit(False).alias("found"))
+    return F.aggregate(F.arrays_zip(gains.alias("new"), left.alias("left")), start, step)["found"]
+
+
+def _rest(run: Column) -> Column:
+    """What the spans in ``patterns`` leave of a run, as spans of the run's kind."""
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), run["kind"].alias("kind"))
+
+    def step(state: Column, known: Column) -> Column:
+        return F.struct(F.greatest(state["at"], known["end"]).alias("at"), F.array_append(state["spans"], span(state["at"], known["start"])).alias("spans"))
 
-    return F.aggregate(states, start, step)["total"] / (F.length(value) - 1)
+    inside = F.filter("patterns", lambda p: (p["start"] < run["end"]) & (run["start"] < p["end"]))
+    start = F.struct(run["start"].alias("at"), F.array().cast(_SPANS).alias("spans"))
+    return F.aggregate(inside, start, step, lambda state: F.array_append(state["spans"], span(state["at"], run["end"])))
 
 
 def _with_spans(documents: DataFrame, ratios: list[float]) -> DataFrame:
@@ -91,12 +116,12 @@ def _with_spans(documents: DataFrame, ratios: list[float]) -> DataFrame:
     runs = documents.select(F.struct("*").alias("row"), text.alias("text"), fixed.alias("patterns"), _matches(text, len(PATTERNS), *RANDOM[1:]).alias("runs"))
     table = F.lit(ratios)
 
-    def looks_random(run: Column) -> Column:
-        value = F.substring(F.col("text"), run["start"] + 1, run["end"] - run["start"])
-        known = F.exists("patterns", lambda p: (p["start"] < run["end"]) & (run["start"] < p["end"]))
-        return ~known & (_mean_ratio(value, table) >= LEAST_RATIO)
+    def looks_random(rest: Column) -> Column:
+        value = F.substring(F.col("text"), rest["start"] + 1, rest["end"] - rest["start"])
+        return F.when(rest["end"] - rest["start"] >= RANDOM[3], _has_random_stretch(value, table)).otherwise(False)
 
-    return runs.select("row", "text", "patterns", F.filter("runs", looks_random).alias("random"))
+    rests = runs.withColumn("runs", F.flatten(F.transform("runs", _rest)))
+    return rests.select("row", "text", "patterns", F.filter("runs", looks_random).alias("random"))
 
 
 def find_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
@@ -111,7 +136,8 @@ def find_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
 def mask_secrets(documents: DataFrame, ratios: list[float], mark: str = "[secret]") -> DataFrame:
     """The documents, all columns kept, with ``mark`` in their texts in place of every secret.
 
-    Spans that overlap or touch give one mark for the first and none for what the others add. A null text stays null.
+    Spans that overlap give one mark for the first and none for what the others add; spans that only touch give one each.
+    A null text stays null.
     """
 
     def step(state: Column, span: Column) -> Column:

@@ -148,13 +148,17 @@ def test_fingerprints(docs, empty):
     assert fingerprints.with_fingerprints(empty.select("doc_id", "text"), {"text": "a"}).count() == 0
 
 
-def test_secrets(spark, docs, empty):
+@pytest.fixture(scope="module")
+def ratios(spark):
     sentence = (
         "Every morning the keeper of the lighthouse climbed the narrow staircase, polished the great lens and wrote down "
         "which vessels had passed during the night, where they were heading and whether their captains had answered his signal."
     )
     ordinary = spark.range(300).select(F.col("id").alias("doc_id"), F.lit(f"{sentence} {sentence.title()} " * 20).alias("text"))
-    ratios = secrets.train_ratios(secrets.labelled_samples(ordinary))
+    return secrets.train_ratios(secrets.labelled_samples(ordinary))
+
+
+def test_secrets(spark, docs, empty, ratios):
     # Credentials made up for the test.
     key = "q7Zr1Xk9Tb4Wm2Lp8Vd3Ns6H"
     texts = ['é😀 api_key = "abcd1234ef"; token: short', "id AKIA" + "Z9" * 8, "f" * 31 + " " + "0a" * 16, f"use {key} here", "ordinary interestingly"]
@@ -169,6 +173,17 @@ def test_secrets(spark, docs, empty):
     assert secrets.find_secrets(empty, ratios).count() == 0
 
 
+def test_secrets_behind_names_and_known_keys(spark, ratios):
+    # Credentials made up for the test.
+    key, known = "q7Zr1Xk9Tb4Wm2Lp8Vd3Ns6H", "AKIA" + "Z9" * 8
+    texts = [f"authorization={key}", f"see /home/keeper/lighthouse/{key}/narrow", f"{known}/{key}{key[:16]} end", "keeper=lighthouse/staircase/narrow/morning"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(rows, ratios).collect()}
+    assert masked == {0: "[secret]", 1: "see [secret]", 2: "[secret][secret] end", 3: texts[3]}
+    found = {r["doc_id"]: r for r in secrets.find_secrets(rows, ratios).collect()}
+    assert [(s["start"], s["end"]) for s in found[2]["random"]] == [(len(known), len(known) + 41)]
+
+
 def test_mixing(spark, docs, empty):
     rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.when(F.col("id") % 10 == 0, "a").when(F.col("id") % 10 < 4, "b").alias("source"))
     mixed = {r["source"]: r["count"] for r in mixing.mix_sources(rows).groupBy("source").count().collect()}
