@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystack.settings import new_run_id, shared_dir
 from tallystack.sources.tables import read_table
 
 CENTROIDS = 40
@@ -84,24 +85,40 @@ def moved_centroids(state: DataFrame, centroids: np.ndarray) -> np.ndarray:
     return moved
 
 
+class _Rounds:
+    """Parquet folders for the state of one run; a new state takes the place of the last one."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.folder, self.written = spark, f"{shared_dir(spark)}/clusters/{new_run_id()}", 0
+
+    def stored(self, state: DataFrame) -> DataFrame:
+        state.write.parquet(f"{self.folder}/{self.written}")
+        if self.written:
+            last = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.written - 1}")
+            last.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(last, True)
+        self.written += 1
+        return self.spark.read.schema(state.schema).parquet(f"{self.folder}/{self.written - 1}")
+
+
 def cluster_vectors(vectors: DataFrame, count: int = CENTROIDS, rounds: int = ROUNDS, seed: int = SEED) -> tuple[DataFrame, np.ndarray]:
-    """(vec_id, vector, products, cluster, distance) of every row, and the final centroids.
+    """(vec_id, cluster, distance) of every row, and the final centroids.
 
     ``vectors`` holds (vec_id, vector) with integer components of equal number, as ``scaled_vectors`` gives them. Each of
     the ``rounds`` assigns all vectors to the nearest centroid (of equally near ones the first) and moves the centroids;
     then all are assigned once more. Repeated rows count each time and give a row each. With fewer vectors than ``count``
-    each is a centroid; without any, the result is empty. Each round's products are stored in the checkpoint folder.
+    each is a centroid; without any, the result is empty. Each round's products are stored in the folder that the cluster
+    shares, in place of those of the round before.
     """
     centroids = first_centroids(vectors, count, seed)
     products = F.array_repeat(F.lit(0).cast("long"), len(centroids))
     state = vectors.select("vec_id", "vector", products.alias("products"))
     if not len(centroids):
-        return state.select("*", F.lit(0).alias("cluster"), F.lit(0).cast("long").alias("distance")), centroids
-    before = np.zeros_like(centroids)
+        return vectors.select("vec_id", F.lit(0).alias("cluster"), F.lit(0).cast("long").alias("distance")), centroids
+    before, kept = np.zeros_like(centroids), _Rounds(vectors.sparkSession)
     for _ in range(rounds):
-        state = assigned(state, before, centroids).checkpoint()
+        state = kept.stored(assigned(state, before, centroids))
         before, centroids = centroids, moved_centroids(state, centroids)
-    return assigned(state, before, centroids).checkpoint(), centroids
+    return kept.stored(assigned(state, before, centroids).select("vec_id", "cluster", "distance")), centroids
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +129,6 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     inertia = {r["cluster"]: r["inertia"] for r in state.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
     rows = [(j, inertia.get(j, 0), sum(inertia.values()), digest) for j, digest in hashes]
     table = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
-    return state.select("vec_id", "cluster", "distance").join(F.broadcast(table), "cluster").select(
+    return state.join(F.broadcast(table), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )

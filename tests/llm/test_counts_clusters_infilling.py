@@ -94,14 +94,14 @@ def test_clusters_equal_a_plain_version(spark, count, rounds):
     rows = list(enumerate(vectors)) + [(3, vectors[3]), (3, vectors[4])]
     state, centroids = clusters.cluster_vectors(spark.createDataFrame(rows, "vec_id long, vector array<int>"), count, rounds, 9)
     want, final = plain_clusters(rows, count, rounds, 9)
-    assert sorted(map(tuple, state.select("vec_id", "cluster", "distance").collect())) == want
+    assert sorted(map(tuple, state.collect())) == want
     assert centroids.tolist() == final
 
 
 def test_clusters_of_no_vectors(spark):
     state, centroids = clusters.cluster_vectors(spark.createDataFrame([], "vec_id long, vector array<int>"))
     assert state.count() == 0 and len(centroids) == 0
-    assert state.columns == ["vec_id", "vector", "products", "cluster", "distance"]
+    assert state.columns == ["vec_id", "cluster", "distance"]
 
 
 def test_scaled_vectors_keep_whole_finite_ones(spark):
