@@ -19,6 +19,7 @@ from tallystack.functions.labels import SALES_REGIONS, UNKNOWN_REGION
 from tallystack.functions.parse import parse_decimal, parse_utc_timestamp
 from tallystack.functions.text import digits_only, strip_ws, title_case
 from tallystack.settings import DEFAULT_AS_OF, utc_instant
+from tallystack.sources.tables import EXTRA_FIELDS, extra_fields
 
 CLEAN_CUSTOMER_COLUMNS = ["customer_id", "customer_name", "mobile_number", "region"]
 CLEAN_ORDER_COLUMNS = [
@@ -39,16 +40,6 @@ TEN_DIGITS = r"(?U)^\d{10}$"
 REJECT_REASONS = ["missing_key", "bad_count", "bad_amount", "bad_time", "future"]
 
 
-def drop_metadata(df: DataFrame) -> DataFrame:
-    """Drop bookkeeping columns, whose names start with ``_``."""
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
-
-
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Strip and lower-case column names."""
-    return df.toDF(*[c.strip().lower() for c in df.columns])
-
-
 def standardize_region(region: Column) -> Column:
     """Strip, title-case, and keep only North, South, East or West; else Unknown."""
     titled = title_case(strip_ws(region))
@@ -74,26 +65,31 @@ def customer_positions(raw: DataFrame) -> DataFrame:
     return first_in_file_order(rows, "customer_id", ["source_file", "line_number"], [])
 
 
-def clean_customers(raw: DataFrame, keep_position: bool = False) -> DataFrame:
-    """Clean raw customer rows into one standardised row per customer id.
-
-    ``raw`` needs the four customer fields plus ``source_file`` and
-    ``line_number``, which define file order. ``''`` is an id and a phone
-    like any other; ``NA`` and ``null`` are ordinary names.
-    """
+def cleaned_customer_rows(raw: DataFrame) -> DataFrame:
+    """Every raw customer row that has an id and a phone, cleaned, with its file position."""
     rows = raw.where(F.col("customer_id").isNotNull() & F.col("mobile_number").isNotNull())
-    rows = rows.select(
+    return rows.select(
         strip_ws(F.col("customer_id")).alias("customer_id"),
         title_case(strip_ws(F.col("customer_name"))).alias("customer_name"),
         digits_only(strip_ws(F.col("mobile_number"))).alias("mobile_number"),
         standardize_region(F.col("region")).alias("region"),
         "source_file",
         "line_number",
+        *extra_fields(raw),
     )
-    first = first_in_file_order(
-        rows, "customer_id", ["source_file", "line_number"], ["customer_name", "mobile_number", "region"]
-    )
-    cols = CLEAN_CUSTOMER_COLUMNS + (["source_file", "line_number"] if keep_position else [])
+
+
+def clean_customers(raw: DataFrame, keep_position: bool = False) -> DataFrame:
+    """Clean raw customer rows into one standardised row per customer id.
+
+    Extra source columns go with the row that is kept. ``raw`` needs the four customer fields plus ``source_file`` and
+    ``line_number``, which define file order. ``''`` is an id and a phone
+    like any other; ``NA`` and ``null`` are ordinary names.
+    """
+    rows = cleaned_customer_rows(raw)
+    carried = ["customer_name", "mobile_number", "region", *extra_fields(raw)]
+    first = first_in_file_order(rows, "customer_id", ["source_file", "line_number"], carried)
+    cols = CLEAN_CUSTOMER_COLUMNS + (["source_file", "line_number"] if keep_position else []) + extra_fields(raw)
     return first.select(*cols)
 
 
@@ -111,7 +107,7 @@ def typed_order_lines(raw: DataFrame) -> DataFrame:
         *[strip_ws(F.col(c)).alias(c) for c in ("sku_id",) if c in raw.columns],
         parse_decimal(F.col("sku_count")).alias("sku_count"),
         parse_decimal(F.col("total_amount")).alias("total_amount"),
-        *[c for c in ("source_file", "record_index") if c in raw.columns],
+        *[c for c in ("source_file", "record_index", "file_modified_at", *EXTRA_FIELDS) if c in raw.columns],
         missing.alias("_missing_key"),
     )
 
@@ -133,9 +129,11 @@ def clean_orders(raw: DataFrame, as_of: str = DEFAULT_AS_OF, columns: list[str]
 
     ``raw`` needs the six order fields plus ``source_file`` and
     ``record_index``, or only what the wanted ``columns`` and the cleaning
-    rules read. No shuffle: every step is per row.
+    rules read. Extra source columns stay with their line. No shuffle: every
+    step is per row.
     """
-    return keep_rows(typed_order_lines(raw), reject_reason(as_of).isNull(), columns or CLEAN_ORDER_COLUMNS)
+    wanted = columns or [*CLEAN_ORDER_COLUMNS, *extra_fields(raw)]
+    return keep_rows(typed_order_lines(raw), reject_reason(as_of).isNull(), wanted)
 
 
 def keep_rows(df: DataFrame, keep: Column, columns: list[str]) -> DataFrame:
@@ -220,6 +218,27 @@ def cleaning_stats_from(
     )
 
 
+def with_extra_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """Turn the carried extra source columns into columns of their own, null where a row's file lacks them.
+
+    A name that ``df`` has already gets the ending ``_source``.
+    """
+    taken = set(df.columns)
+
+    def value(name: str) -> Column:
+        return F.get("extra_values", F.array_position("extra_names", F.lit(name)).cast("int") - 1)
+
+    added = {f"{name}_source" if name in taken else name: value(name) for name in names}
+    return df.withColumns(added).drop(*EXTRA_FIELDS)
+
+
+def extra_column_names(raw: DataFrame) -> list[str]:
+    """The different extra source columns of a table, as many as its files' headers name."""
+    if "extra_names" not in raw.columns:
+        return []
+    return sorted(r[0] for r in raw.select(F.explode("extra_names")).distinct().collect())
+
+
 def title_case_names(raw: DataFrame) -> DataFrame:
     """Stripped, title-cased customer names, one row per file position."""
     return raw.select(

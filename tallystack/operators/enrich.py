@@ -21,6 +21,7 @@ from tallystack.functions.labels import (
     lookup,
 )
 from tallystack.functions.text import blank_to_null, char_length, word_count
+from tallystack.sources.tables import extra_fields
 
 ENRICHMENT_VERSION = "1.0"
 
@@ -74,9 +75,9 @@ def enrichment_stamp(df: DataFrame) -> DataFrame:
 
 
 def enrich_customers(customers: DataFrame) -> DataFrame:
-    """The silver customer table: nine columns."""
+    """The silver customer table: nine columns, and the extra source columns if there are any."""
     return customers.transform(name_features).transform(region_group).transform(enrichment_stamp).select(
-        *SILVER_CUSTOMER_COLUMNS
+        *SILVER_CUSTOMER_COLUMNS, *extra_fields(customers)
     )
 
 
@@ -162,10 +163,10 @@ def enrich_orders(orders: DataFrame, customers: DataFrame | None = None) -> Data
 
     Calendar parts, size and time-of-day labels, then the customer's name,
     region and region group by phone, then the enrichment stamp. Lineage
-    columns are not carried.
+    columns are not carried; extra source columns are.
     """
     lines = (
-        orders.select("order_id", "mobile_number", "order_date_time", "sku_id", "sku_count", "total_amount")
+        orders.select("order_id", "mobile_number", "order_date_time", "sku_id", "sku_count", "total_amount", *extra_fields(orders))
         .transform(calendar_features)
         .transform(order_size_category)
         .transform(time_of_day)
@@ -179,7 +180,7 @@ def enrich_orders(orders: DataFrame, customers: DataFrame | None = None) -> Data
     for c in ["customer_name", "region", "region_group"]:
         if c not in lines.columns:
             lines = lines.withColumn(c, F.lit(None).cast("string"))
-    return lines.transform(enrichment_stamp).select(*SILVER_ORDER_COLUMNS)
+    return lines.transform(enrichment_stamp).select(*SILVER_ORDER_COLUMNS, *extra_fields(lines))
 
 
 def phone_join(orders: DataFrame, customers: DataFrame, blank_as_null: bool = False) -> DataFrame:

@@ -39,3 +39,35 @@ def phone_identity_clusters(raw_customers: DataFrame) -> DataFrame:
     return clusters.join(sizes, "cluster_id").join(phones, "customer_id").select(
         "customer_id", "cluster_id", "cluster_size", "phone_count"
     )
+
+
+def customer_360(raw_customers: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per person: all customer ids and phones linked to one another, with the orders placed from these phones.
+
+    ``customers`` are the cleaned ones, which give the name and region of the smallest id; ``lines`` the cleaned order
+    lines. Rows without an id link nobody. A phone belongs to one person only, so no line counts twice. Lines are summed
+    per phone and order before people come in, which spreads a phone with very many lines over the tasks.
+    """
+    edges = phone_edges(raw_customers).where("customer_id != ''").checkpoint()
+    people = clusters_of(edges).checkpoint()
+    phones = edges.join(people, "customer_id").select(F.col("phone").alias("mobile_number"), F.col("cluster_id").alias("person_id")).distinct()
+    orders = lines.where("mobile_number != ''").groupBy("mobile_number", "order_id").agg(
+        F.sum("total_amount").alias("spent"), F.min("order_date_time").alias("first"), F.max("order_date_time").alias("last")
+    )
+    by_order = orders.join(phones, "mobile_number").groupBy("person_id", "order_id").agg(
+        F.sum("spent").alias("spent"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    spend = by_order.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("spent").cast("decimal(28,4)").alias("total_spent"),
+        F.min("first").alias("first_order"),
+        F.max("last").alias("last_order"),
+    )
+    ids = people.groupBy(F.col("cluster_id").alias("person_id")).agg(F.count(F.lit(1)).alias("id_count"))
+    held = phones.groupBy("person_id").agg(F.count(F.lit(1)).alias("phone_count"))
+    named = customers.select(F.col("customer_id").alias("person_id"), "customer_name", "region")
+    none = {"order_count": F.lit(0).cast("bigint"), "total_spent": F.lit(0).cast("decimal(28,4)")}
+    return ids.join(held, "person_id").join(named, "person_id", "left").join(spend, "person_id", "left").select(
+        "person_id", "customer_name", "region", "id_count", "phone_count",
+        *[F.coalesce(name, zero).alias(name) for name, zero in none.items()], "first_order", "last_order",
+    )

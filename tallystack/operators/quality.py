@@ -119,10 +119,6 @@ def validate_orders(orders: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return run_checks(orders, "orders", order_checks(as_of))
 
 
-def check_subset(results: DataFrame, names: list[str]) -> DataFrame:
-    return results.where(F.col("check").isin(names))
-
-
 def validation_summary(checks: DataFrame) -> DataFrame:
     """Per dataset and overall: status, records, checks passed, checks run, issues.
 

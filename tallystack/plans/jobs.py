@@ -8,13 +8,15 @@ count or write it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallystack.operators import clean, enrich, forecast, identity, kpis, metrics, quality, reports, sql_kpis
+from tallystack.operators import affinity, clean, cohorts, enrich, forecast, history, identity, kpis, lifetime_value, metrics, quality, reports, sql_kpis
 from tallystack.plans import layers
 from tallystack.plans.inputs import Inputs
 from tallystack.plans.store import RunStore
-from tallystack.settings import DEFAULT_AS_OF, new_run_id, shared_dir
+from tallystack.settings import DEFAULT_AS_OF, new_run_id, shared_dir, utc_instant
 from tallystack.sources import landed
+from tallystack.sources.tables import extra_fields
 
 # --- cleaning -------------------------------------------------------------
 
@@ -236,6 +238,34 @@ def seasonal_bundle(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     return metrics.seasonal_bundle(Inputs(spark, data_dir, as_of).silver_lines("order_date_time", "total_amount"))
 
 
+def customer_lifetime_value(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, cutoff: str | None = None, horizon: int = lifetime_value.HORIZON_DAYS
+) -> DataFrame:
+    """Spend to expect of each phone in the ``horizon`` days after ``cutoff``, beside what it did spend.
+
+    ``cutoff`` is a UTC text like ``as_of``, by default ``horizon`` days before it. With ``cutoff`` set to ``as_of`` the
+    job predicts the coming days.
+    """
+    lines = Inputs(spark, data_dir, as_of).order_lines("order_id", "order_date_time", "total_amount")
+    start = utc_instant(cutoff) if cutoff else utc_instant(as_of) - F.make_interval(days=F.lit(horizon))
+    return lifetime_value.lifetime_value(lines, start, horizon)
+
+
+def product_affinity(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How often every two products were bought in one order, against chance."""
+    return affinity.product_affinity(Inputs(spark, data_dir, as_of).order_lines("order_id", "sku_id"))
+
+
+def repeat_rate_by_cohort(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per month of first order: how many phones started then, and the share that ordered again."""
+    return cohorts.repeat_rate_by_cohort(Inputs(spark, data_dir, as_of).order_lines("order_id", "order_date_time"))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per arrival month: how many order lines arrived how many days after their order time."""
+    return cohorts.late_arrival_profile(Inputs(spark, data_dir, as_of).order_lines("order_date_time", "file_modified_at"))
+
+
 # --- quality --------------------------------------------------------------
 
 
@@ -374,6 +404,31 @@ def end_to_end_run(
     return layers.run_report(run.store)
 
 
+def landed_files_run(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """From landed CSV and XML files to the four KPIs, through stored bronze, silver and gold layers; one row per KPI row."""
+    run = layers.LayerRun(run_store(spark, root, run_id), as_of, with_metrics=False)
+    layers.run_landed_layers(run, Inputs(spark, data_dir, as_of).landed)
+    return layers.kpi_rows(run.store)
+
+
+def silver_extra_columns(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The source columns beyond the required ones of each record that cleaning keeps, with their values.
+
+    ``landed_files_run`` stores the same values as columns of the silver tables.
+    """
+    files = Inputs(spark, data_dir, as_of).landed
+    customers = clean.clean_customers(landed.csv_records(files).withColumnRenamed("file_name", "source_file"), keep_position=True)
+    records = landed.xml_records(files).where("complete").withColumnRenamed("file_name", "source_file")
+    orders = clean.clean_orders(records, as_of, ["source_file", "record_index", *extra_fields(records)])
+    parts = [
+        rows.select(F.lit(name).alias("dataset"), F.col("source_file").alias("file_name"), F.col(position).alias("position"), *extra_fields(rows))
+        for name, rows, position in (("customers", customers, "line_number"), ("orders", orders, "record_index"))
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def layer_restart(
     spark: SparkSession, data_dir: str, run_id: str, as_of: str = DEFAULT_AS_OF, root: str | None = None
 ) -> DataFrame:
@@ -399,6 +454,17 @@ def phone_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.phone_identity_clusters(Inputs(spark, data_dir).raw_customers)
 
 
+def customer_360(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One row per person behind the customer ids, with all their phones, orders and spend."""
+    i = Inputs(spark, data_dir, as_of)
+    return identity.customer_360(i.raw_customers, i.clean_customers, i.order_lines("order_id", "order_date_time", "total_amount"))
+
+
+def customer_scd_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer, with the extracts from and to which it was valid."""
+    return history.customer_versions(Inputs(spark, data_dir).raw_customers)
+
+
 def monthly_revenue_forecast(
     spark: SparkSession, data_dir: str, horizon: int = 3, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -8,7 +8,9 @@ completed.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -68,22 +70,21 @@ def bronze_from_landed(run: LayerRun, landed_files: DataFrame) -> tuple[Committe
     """
     attempt = new_attempt_id()
     started = time.time()
-    outcomes = landed.file_outcomes(landed_files)
-    customers = landed.csv_scan(landed_files).withColumnRenamed("file_name", "source_file")
-    orders = landed.xml_scan(landed_files).withColumnRenamed("file_name", "source_file")
-    counts = {
-        "file_report": run.store.write(outcomes, "bronze", "file_report", attempt),
-        "quarantine": run.store.write(outcomes.where(F.col("status") == "rejected"), "bronze", "quarantine", attempt),
-        "customers": run.store.write(with_lineage(customers, "source_file"), "bronze", "customers", attempt),
-        "orders": run.store.write(
-            with_lineage(orders, "source_file").withColumn("_record_index", F.col("record_index")),
-            "bronze",
-            "orders",
-            attempt,
-        ),
-    }
+    customers = landed.csv_records(landed_files).withColumnRenamed("file_name", "source_file")
+    orders = landed.xml_records(landed_files).where("complete").drop("complete").withColumnRenamed("file_name", "source_file")
+    counts = run.store.write_many(
+        {
+            "file_report": landed.file_outcomes(landed_files),
+            "customers": with_lineage(customers, "source_file"),
+            "orders": with_lineage(orders, "source_file").withColumn("_record_index", F.col("record_index")),
+        },
+        "bronze",
+        attempt,
+    )
+    report = run.spark.read.parquet(run.store.dataset_path("bronze", "file_report", attempt))
+    counts["quarantine"] = run.store.write(report.where(F.col("status") == "rejected"), "bronze", "quarantine", attempt)
     done = run.store.commit("bronze", attempt, counts, {"seconds": time.time() - started, "row_counts": counts})
-    return done, run.store.read("bronze", "file_report")
+    return done, report
 
 
 # --- silver ----------------------------------------------------------------
@@ -94,23 +95,34 @@ def silver_layer(run: LayerRun) -> Committed:
 
     Stores the two silver tables plus cleaning statistics, one row per
     check, the validation summary and enrichment statistics. Checks never
-    change the rows.
+    change the rows. Source columns beyond the required ones become columns
+    of the silver tables under their cleaned names.
     """
     store = run.store
     raw_c = store.read("bronze", "customers")
     raw_o = store.read("bronze", "orders")
-    attempt = new_attempt_id()
-    started = time.time()
     # The cleaned tables feed the statistics, the checks and the silver tables;
     # they are kept (memory, spilling to disk) for this layer only.
     clean_c = clean.clean_customers(raw_c).persist(StorageLevel.MEMORY_AND_DISK)
     clean_o = clean.clean_orders(raw_o, run.as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _store_silver(run, raw_c, raw_o, clean_c, clean_o)
+    finally:
+        clean_c.unpersist()
+        clean_o.unpersist()
+
+
+def _store_silver(run: LayerRun, raw_c: DataFrame, raw_o: DataFrame, clean_c: DataFrame, clean_o: DataFrame) -> Committed:
+    store = run.store
+    attempt = new_attempt_id()
+    started = time.time()
+    extras_c, extras_o = clean.extra_column_names(raw_c), clean.extra_column_names(raw_o)
     checks = quality.validate_customers(clean_c).unionByName(quality.validate_orders(clean_o, run.as_of))
     counts = store.write_many(
         {
             "cleaning_stats": clean.cleaning_stats_from(raw_c, raw_o, clean_c, clean_o),
             "checks": checks,
-            "customers": enrich.enrich_customers(clean_c),
+            "customers": clean.with_extra_columns(enrich.enrich_customers(clean_c), extras_c),
         },
         "silver",
         attempt,
@@ -121,7 +133,7 @@ def silver_layer(run: LayerRun) -> Committed:
         store.write_many(
             {
                 "validation_summary": quality.validation_summary(stored_checks),
-                "orders": enrich.enrich_orders(clean_o, stored_customers),
+                "orders": clean.with_extra_columns(enrich.enrich_orders(clean_o, stored_customers), extras_o),
             },
             "silver",
             attempt,
@@ -137,8 +149,6 @@ def silver_layer(run: LayerRun) -> Committed:
         "enrichment_stats",
         attempt,
     )
-    clean_c.unpersist()
-    clean_o.unpersist()
     return store.commit("silver", attempt, counts, {"seconds": time.time() - started, "as_of": run.as_of})
 
 
@@ -229,10 +239,21 @@ def gold_report(store: RunStore) -> DataFrame:
 def run_layers(
     run: LayerRun, customer_rows: DataFrame, order_records: DataFrame, stop_after: str | None = None
 ) -> dict[str, Committed]:
+    """All layers from parsed records; see ``_run_from``."""
+    return _run_from(run, lambda: bronze_from_records(run, customer_rows, order_records), stop_after)
+
+
+def run_landed_layers(run: LayerRun, landed_files: DataFrame, stop_after: str | None = None) -> dict[str, Committed]:
+    """All layers from the texts of landed files; see ``_run_from``. Rejected files are listed and never stop the run."""
+    return _run_from(run, lambda: bronze_from_landed(run, landed_files)[0], stop_after)
+
+
+def _run_from(run: LayerRun, load_bronze: Callable[[], Committed], stop_after: str | None) -> dict[str, Committed]:
     """Run bronze, silver and gold in order, skipping layers already committed.
 
     A layer whose commit is missing is redone from the start, and every
-    later layer with it, from the stored output of the layer before. With
+    later layer with it, from the stored output of the layer before. A
+    silver or gold layer made for another ``as_of`` is redone too. With
     ``stop_after`` the run ends after that layer.
     """
     ensure_utc(run.spark)
@@ -242,13 +263,13 @@ def run_layers(
     resumed = False
     for layer in LAYERS:
         found = None if redo else store.committed(layer)
-        if found is not None:
+        if found is not None and found.info.get("as_of", run.as_of) == run.as_of:
             done[layer] = found
             resumed = True
         else:
             redo = True
             if layer == "bronze":
-                done[layer] = bronze_from_records(run, customer_rows, order_records)
+                done[layer] = load_bronze()
             elif layer == "silver":
                 done[layer] = silver_layer(run)
             else:
@@ -287,5 +308,23 @@ def run_report(store: RunStore) -> DataFrame:
     return store.spark.createDataFrame(rows, "layer string, dataset string, records bigint")
 
 
+def kpi_rows(store: RunStore) -> DataFrame:
+    """The four stored KPIs as one table of (kpi, label, orders, amount), null where a KPI has no such figure."""
+    none = F.lit(None)
+    shapes = {
+        "repeat_customers": ("customer_name", F.col("number_of_orders"), none),
+        "monthly_trends": ("month", F.col("total_orders"), F.col("total_revenue")),
+        "regional_revenue": ("region", none, F.col("regional_revenue")),
+        "top_customers_30d": ("customer_name", none, F.col("recent_spend")),
+    }
+    parts = [
+        store.read("gold", kpi).select(
+            F.lit(kpi).alias("kpi"), F.col(label).alias("label"), orders.cast("bigint").alias("orders"), amount.cast("decimal(28,4)").alias("amount")
+        )
+        for kpi, (label, orders, amount) in shapes.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def sql_kpi_report(store: RunStore) -> DataFrame:
     return store.read("gold", "kpi_reconciliation")

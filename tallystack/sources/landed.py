@@ -1,8 +1,12 @@
 """Parsing of landed extract files held as text: customer CSV and order XML.
 
-Each ``landed_files`` row carries one whole file in ``body``. A file is
-parsed inside one task (a file is the unit of parsing), and the records it
-holds are exploded into rows, so many files parse in parallel.
+Each ``landed_files`` row carries one whole file in ``body``. Spark's own CSV
+and XML parsers read it (``from_csv``, ``from_xml``). A CSV file is read by its
+own header, so files of one folder may order their columns differently; an XML
+file is parsed inside one task.
+
+Columns beyond the required ones travel with their record in two lists of equal
+length, ``extra_names`` and ``extra_values``.
 """
 
 from __future__ import annotations
@@ -10,21 +14,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystack.sources.tables import CUSTOMER_FIELDS, ORDER_FIELDS
+from tallystack.functions.text import strip_ws
+from tallystack.sources.tables import CUSTOMER_FIELDS, EXTRA_FIELDS, ORDER_FIELDS
 
 CSV_KIND = "customers_csv"
 XML_KIND = "orders_xml"
 
 REQUIRED = {CSV_KIND: CUSTOMER_FIELDS, XML_KIND: ORDER_FIELDS}
 
-# One CSV field after a comma: a quoted field (doubled quotes inside) or a run
-# of non-comma characters. The possessive runs keep long fields off the stack.
-_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 _LINE_BREAK = r"\r?\n"
+_CSV_OPTIONS = {"escape": '"', "nullValue": "\u0000", "emptyValue": ""}
+_HEADER_END = "\u0001"
 
-_XML_SCHEMA = (
-    "order ARRAY<STRUCT<" + ", ".join(f"{c}: STRING" for c in ORDER_FIELDS) + ">>, _corrupt_record STRING"
-)
+# The text of a file is put under one more element, so that whatever follows its root is parsed and checked too.
+_XML_SCHEMA = "orders ARRAY<STRUCT<order: ARRAY<MAP<STRING, STRING>>>>, _VALUE STRING, _corrupt_record STRING"
 _XML_OPTIONS = {
     "excludeAttribute": "true",
     "ignoreSurroundingSpaces": "false",
@@ -32,166 +35,141 @@ _XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
-_XML_COMMENT = r"(?s)<!--.*?-->"
-_XML_ORDER_BODY = r"(?s)<order(?:\s[^>]*)?>(.*?)</order>"
-_XML_TAG = r"<([A-Za-z_][^\s/>!?]*)"
-# Markup that is not an element tag: declarations, processing instructions, CDATA.
-_XML_NON_ELEMENT = r"(?s)<\?.*?\?>|<!\[CDATA\[.*?\]\]>|<![^>]*>"
-_XML_ANY_TAG = r"<[^<>]*>"
-# A quoted attribute value, which may hold ">".
-_XML_VALUE = r"""=\s*(?:"[^"<]*+"|'[^'<]*+')"""
+_XML_PROLOG = r"^\s*(?:<\?xml[^>]*\?>)?\s*(?:<!DOCTYPE[^>\[]*>)?"
 
 
-def _without_values(text: Column) -> Column:
-    return F.regexp_replace(text, _XML_VALUE, "=")
+def _missing(discovered: Column, required: list[str]) -> Column:
+    """Required names absent from ``discovered``, sorted ascending."""
+    return F.array_sort(F.array_except(F.array(*[F.lit(c) for c in required]), discovered))
 
 
-def xml_well_formed(body: Column) -> Column:
-    """True when the element tags of an XML text nest properly under one root.
+def extra_columns(discovered: Column, required: list[str]) -> Column:
+    """(name, source) of the columns beyond the required ones, by name.
 
-    The tags are folded left to right with a stack of open element names:
-    an end tag must close the innermost open element, nothing may stay open
-    at the end, exactly one element may sit at the top level, and no stray
-    ``<`` or ``>`` may be left in the text. A file cut off part-way or with a
-    mismatched end tag fails.
+    Names starting with ``_`` are bookkeeping and left out. The others are
+    stripped and lower-cased; those that then equal a required column or one
+    another are left out too, since it would not be clear which is meant.
     """
-    cleaned = _without_values(F.regexp_replace(F.regexp_replace(body, _XML_COMMENT, ""), _XML_NON_ELEMENT, ""))
-    tags = F.regexp_extract_all(cleaned, F.lit(_XML_ANY_TAG), 0)
-    start = F.struct(
-        F.array().cast("array<string>").alias("stack"), F.lit(True).alias("ok"), F.lit(0).alias("roots")
+    others = F.filter(discovered, lambda c: ~c.isin(required) & ~c.startswith("_") & (c != ""))
+    named = F.transform(others, lambda c: F.struct(F.lower(strip_ws(c)).alias("name"), c.alias("source")))
+    alone = F.filter(
+        named, lambda c: ~c["name"].isin(required) & (F.size(F.filter(named, lambda o: o["name"] == c["name"])) == 1)
     )
+    return F.array_sort(alone)
 
-    def step(acc, tag):
-        name = F.regexp_extract(tag, r"^</?\s*([^\s/>]+)", 1)
-        depth = F.size(acc["stack"])
-        closing = tag.startswith("</")
-        empty = tag.endswith("/>")
-        opened_root = F.when(depth == 0, acc["roots"] + 1).otherwise(acc["roots"])
-        return (
-            F.when(
-                closing,
-                F.struct(
-                    F.when(depth > 0, F.slice(acc["stack"], 1, F.greatest(depth - 1, F.lit(0))))
-                    .otherwise(acc["stack"]).alias("stack"),
-                    (acc["ok"] & (depth > 0) & (F.element_at(acc["stack"], F.greatest(depth, F.lit(1))) == name)).alias("ok"),
-                    acc["roots"].alias("roots"),
-                ),
-            )
-            .when(empty, F.struct(acc["stack"].alias("stack"), (acc["ok"] & (name != "")).alias("ok"), opened_root.alias("roots")))
-            .otherwise(
-                F.struct(
-                    F.array_append(acc["stack"], name).alias("stack"),
-                    (acc["ok"] & (name != "")).alias("ok"),
-                    opened_root.alias("roots"),
-                )
-            )
-        )
-
-    folded = F.aggregate(tags, start, step)
-    stray = F.regexp_replace(cleaned, _XML_ANY_TAG, "").rlike("[<>]")
-    return folded["ok"] & (F.size(folded["stack"]) == 0) & (folded["roots"] == 1) & ~stray
-
-
-def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line: quotes removed, doubled quotes undoubled.
-
-    The line gets a comma in front, so that every field follows one and an empty first field is not lost.
-    """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),
-        ).otherwise(f),
-    )
 
+def _csv_width(files: DataFrame) -> int:
+    """An upper bound of the number of columns of any file, from the commas in its header."""
+    first = F.substring_index("body", "\n", 1)
+    widest = files.agg(F.max(F.length(first) - F.length(F.replace(first, F.lit(","))))).first()[0]
+    return (widest or 0) + 1
 
-def _csv_parts(files: DataFrame) -> DataFrame:
-    lines = F.split(F.col("body"), _LINE_BREAK)
-    return files.select(
-        "file_name",
-        "file_kind",
-        csv_fields(F.element_at(lines, 1)).alias("header"),
-        F.filter(F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1))), lambda x: x != "").alias("data"),
-    )
 
+def _csv_files(landed: DataFrame) -> tuple[DataFrame, int]:
+    """(file_name, file_kind, header, data) of the CSV files, and how many columns their lines are parsed into."""
+    files = landed.where(F.col("file_kind") == CSV_KIND)
+    width = _csv_width(files)
+    lines = F.split("body", _LINE_BREAK)
+    # The mark behind the last name tells it from the columns that the widest file has and this one lacks.
+    names = _csv_values(F.concat(F.element_at(lines, 1), F.lit(f",{_HEADER_END}")), width + 1)
+    parts = files.select("file_name", "file_kind", names.alias("names"), F.filter(lines, lambda line: line != "").alias("data"))
+    header = F.slice("names", 1, F.greatest(F.array_position("names", _HEADER_END).cast("int") - 1, F.lit(0)))
+    return parts.select("file_name", "file_kind", header.alias("header"), "data"), width
 
-def _missing(discovered: Column, required: list[str]) -> Column:
-    """Required names absent from ``discovered``, sorted ascending."""
-    return F.array_sort(F.array_except(F.array(*[F.lit(c) for c in required]), discovered))
 
+def _csv_values(line: Column, width: int) -> Column:
+    schema = ", ".join(f"c{i} STRING" for i in range(width))
+    parsed = F.from_csv(line, schema, _CSV_OPTIONS)
+    return F.transform(F.array(*[parsed[f"c{i}"] for i in range(width)]), lambda v: F.coalesce(v, F.lit("")))
 
-def csv_scan(landed: DataFrame) -> DataFrame:
-    """One all-text record per non-empty data line of every customer CSV file.
+
+def csv_records(landed: DataFrame) -> DataFrame:
+    """One all-text record per non-empty data line of every customer CSV file, with its extra columns.
 
     Values are matched to columns by header name; surrounding spaces, '',
     'NA' and 'null' stay text. A file whose header lacks a required column
     gives no rows.
     """
-    parts = _csv_parts(landed.where(F.col("file_kind") == CSV_KIND))
-    ok = F.size(_missing(F.col("header"), CUSTOMER_FIELDS)) == 0
-    rows = parts.where(ok).select("file_name", "header", F.posexplode("data").alias("pos", "line"))
-    fields = csv_fields(F.col("line"))
-    values = [
-        F.coalesce(F.try_element_at(fields, F.array_position(F.col("header"), c).cast("int")), F.lit("")).alias(c)
-        for c in CUSTOMER_FIELDS
-    ]
-    return rows.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_number"), *values)
-
-
-def _xml_parts(files: DataFrame) -> DataFrame:
-    parsed = F.from_xml(F.col("body"), _XML_SCHEMA, _XML_OPTIONS)
-    no_comments = _without_values(F.regexp_replace(F.col("body"), _XML_COMMENT, ""))
-    bodies = F.regexp_extract_all(no_comments, F.lit(_XML_ORDER_BODY), 1)
-    tags = F.array_distinct(F.flatten(F.transform(bodies, lambda b: F.regexp_extract_all(b, F.lit(_XML_TAG), 1))))
-    return files.select(
-        "file_name",
-        "file_kind",
-        "body",
-        parsed.alias("parsed"),
-        tags.alias("tags"),
-    ).select(
+    files, width = _csv_files(landed)
+    loaded = files.where(F.size(_missing(F.col("header"), CUSTOMER_FIELDS)) == 0)
+    loaded = loaded.withColumn("extra", extra_columns(F.col("header"), CUSTOMER_FIELDS))
+    rows = loaded.select("file_name", "header", "extra", F.posexplode("data").alias("line_number", "line")).where("line_number > 0")
+    values = rows.withColumn("values", _csv_values(F.col("line"), width))
+
+    def value(name: Column) -> Column:
+        return F.get("values", F.array_position("header", name).cast("int") - 1)
+
+    return values.select(
         "file_name",
-        "file_kind",
-        F.col("parsed.order").alias("orders"),
-        (
-            F.col("parsed._corrupt_record").isNull() & F.col("parsed").isNotNull() & xml_well_formed(F.col("body"))
-        ).alias("well_formed"),
-        "tags",
+        F.col("line_number").cast("bigint").alias("line_number"),
+        *[value(F.lit(c)).alias(c) for c in CUSTOMER_FIELDS],
+        F.col("extra.name").alias("extra_names"),
+        F.transform("extra", lambda c: value(c["source"])).alias("extra_values"),
     )
 
 
-def xml_scan(landed: DataFrame) -> DataFrame:
-    """One all-text record per ``<order>`` element of every well-formed order XML file.
+def csv_scan(landed: DataFrame) -> DataFrame:
+    """The records of ``csv_records`` without their extra columns."""
+    return csv_records(landed).drop(*EXTRA_FIELDS)
+
+
+def _xml_files(landed: DataFrame) -> DataFrame:
+    """(file_name, file_kind, orders, tags) of the XML files; ``orders`` is null where the text is not well-formed.
+
+    An order is a map from the tags directly under it to their texts; ``tags`` are those of all orders of a file.
+    """
+    inner = F.regexp_replace("body", _XML_PROLOG, "")
+    parsed = F.from_xml(F.concat(F.lit("<file>"), inner, F.lit("</file>")), _XML_SCHEMA, _XML_OPTIONS)
+    files = landed.where(F.col("file_kind") == XML_KIND).select("file_name", "file_kind", parsed.alias("parsed"))
+    one_root = (F.size("parsed.orders") == 1) & (F.coalesce(F.btrim("parsed._VALUE"), F.lit("")) == "")
+    orders = F.coalesce(F.get("parsed.orders", F.lit(0))["order"], F.array().cast("array<map<string,string>>"))
+    files = files.select(
+        "file_name", "file_kind", F.when(F.col("parsed._corrupt_record").isNull() & one_root, orders).alias("orders")
+    )
+    tags = F.array_distinct(F.flatten(F.transform("orders", lambda o: F.coalesce(F.map_keys(o), F.array().cast("array<string>")))))
+    return files.withColumn("tags", tags)
+
+
+def xml_records(landed: DataFrame) -> DataFrame:
+    """One all-text record per ``<order>`` element of every well-formed order XML file, with its extra columns.
 
     Children give the six columns; an empty or absent child is null, a
-    repeated child keeps its last value, attributes and other tags are
-    ignored. A file that is not well-formed gives no rows.
+    repeated child keeps its last value, attributes are ignored. A file that
+    is not well-formed gives no rows.
     """
-    parts = _xml_parts(landed.where(F.col("file_kind") == XML_KIND))
-    rows = parts.where(F.col("well_formed")).select("file_name", F.posexplode("orders").alias("pos", "o"))
+    files = _xml_files(landed).withColumn("extra", extra_columns(F.col("tags"), ORDER_FIELDS))
+    rows = files.select("file_name", "tags", "extra", F.posexplode("orders").alias("record_index", "order"))
     return rows.select(
-        "file_name", F.col("pos").cast("bigint").alias("record_index"), *[F.col(f"o.{c}").alias(c) for c in ORDER_FIELDS]
+        "file_name",
+        F.col("record_index").cast("bigint").alias("record_index"),
+        *[F.try_element_at("order", F.lit(c)).alias(c) for c in ORDER_FIELDS],
+        F.col("extra.name").alias("extra_names"),
+        F.transform("extra", lambda c: F.try_element_at("order", c["source"])).alias("extra_values"),
+        (F.size(_missing(F.col("tags"), ORDER_FIELDS)) == 0).alias("complete"),
     )
 
 
+def xml_scan(landed: DataFrame) -> DataFrame:
+    """The records of ``xml_records`` without their extra columns."""
+    return xml_records(landed).drop(*EXTRA_FIELDS, "complete")
+
+
 def file_checks(landed: DataFrame) -> DataFrame:
-    """Per landed file: discovered columns, missing required ones, and record count.
+    """Per landed file: missing required columns, whether it passes, and its record count.
 
     ``missing_columns`` is null for an XML file that is not well-formed.
     """
-    csv = _csv_parts(landed.where(F.col("file_kind") == CSV_KIND)).select(
+    csv = _csv_files(landed)[0].select(
         "file_name",
         "file_kind",
         _missing(F.col("header"), CUSTOMER_FIELDS).alias("missing_columns"),
-        F.size("data").cast("bigint").alias("records"),
+        F.greatest(F.size("data") - 1, F.lit(0)).cast("bigint").alias("records"),
     )
-    xml = _xml_parts(landed.where(F.col("file_kind") == XML_KIND)).select(
+    xml = _xml_files(landed).select(
         "file_name",
         "file_kind",
-        F.when(F.col("well_formed"), _missing(F.col("tags"), ORDER_FIELDS)).alias("missing_columns"),
-        F.when(F.col("well_formed"), F.size("orders")).otherwise(0).cast("bigint").alias("records"),
+        _missing(F.col("tags"), ORDER_FIELDS).alias("missing_columns"),
+        F.coalesce(F.size("orders"), F.lit(0)).cast("bigint").alias("records"),
     )
     out = csv.unionByName(xml)
     return out.withColumn("passed", F.coalesce(F.size("missing_columns") == 0, F.lit(False)))

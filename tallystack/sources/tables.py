@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 CUSTOMER_FIELDS = ["customer_id", "customer_name", "mobile_number", "region"]
 FEW_SPLITS = 16
 ORDER_FIELDS = ["order_id", "mobile_number", "order_date_time", "sku_id", "sku_count", "total_amount"]
+# Source columns beyond these, where records were read from files: their cleaned names and, in the same order, values.
+EXTRA_FIELDS = ["extra_names", "extra_values"]
+
+
+def extra_fields(df: DataFrame) -> list[str]:
+    """The columns that hold extra source columns, where ``df`` was read from files."""
+    return [c for c in EXTRA_FIELDS if c in df.columns]
 
 
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
