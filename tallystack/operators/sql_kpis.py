@@ -8,6 +8,7 @@ counts k*k times in regional revenue), group by customer id, and end the
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,24 +63,24 @@ SQL_KPIS = {
 }
 
 
-def register_silver(silver_customers: DataFrame, silver_orders: DataFrame) -> None:
-    """Expose the silver tables to SQL under their table names (session views)."""
-    silver_customers.createOrReplaceTempView(SILVER_CUSTOMERS)
-    silver_orders.createOrReplaceTempView(SILVER_ORDERS)
-
-
-def parameterized_sql(spark: SparkSession, query: str, params: Mapping[str, object] | None = None) -> DataFrame:
+def parameterized_sql(
+    spark: SparkSession, query: str, params: Mapping[str, object] | None = None, tables: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Run SQL with ``:name`` parameter bindings and return the result as a DataFrame.
 
-    Values are bound as literals by the analyzer, never pasted into the text.
+    Values are bound as literals by the analyzer, never pasted into the text. ``tables`` gives DataFrames for table names
+    of this query alone; other names are looked up in the catalog.
     """
-    return spark.sql(query, args=dict(params or {}))
+    if tables:
+        query = query.replace("{", "{{").replace("}", "}}")
+        query = re.sub(rf"\b({'|'.join(map(re.escape, tables))})\b", r"{\1}", query)
+    return spark.sql(query, args=dict(params or {}), **(tables or {}))
 
 
-def sql_kpis(spark: SparkSession, as_of: str) -> dict[str, DataFrame]:
-    """The four SQL KPIs over the registered silver tables."""
+def sql_kpis(spark: SparkSession, as_of: str, tables: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The four SQL KPIs over the silver tables of the catalog, or those in ``tables``."""
     return {
-        name: parameterized_sql(spark, text, {"as_of": as_of} if ":as_of" in text else None)
+        name: parameterized_sql(spark, text, {"as_of": as_of} if ":as_of" in text else None, tables)
         for name, text in SQL_KPIS.items()
     }
 

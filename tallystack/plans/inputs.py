@@ -16,7 +16,7 @@ class Inputs:
     """Raw customer rows and order records of one data folder, and their silver forms.
 
     Every property is a lazy DataFrame; nothing runs until a result is asked
-    for. With ``materialize`` the cleaned customers and the silver tables are
+    for. With ``materialize`` the cleaned customers and the KPIs' order lines are
     checkpointed (written once to the shared checkpoint folder) on first
     use, for jobs that feed several results from them: each result then
     reads the stored rows instead of parsing the raw text again.
@@ -74,6 +74,10 @@ class Inputs:
 
     @property
     def silver_orders(self) -> DataFrame:
-        return self._get(
-            "silver_orders", lambda: enrich.enrich_orders(self.clean_orders, self.silver_customers), keep=True
-        )
+        columns = ["order_id", "order_date_time", "sku_id", "sku_count", "total_amount"]
+        return self._get("silver_orders", lambda: enrich.enrich_orders(self.order_lines(*columns), self.silver_customers))
+
+    @property
+    def kpi_lines(self) -> DataFrame:
+        """The columns of the silver order table that the four KPIs read."""
+        return self._get("kpi_lines", lambda: self.silver_lines("order_id", "order_date_time", "total_amount"), keep=True)

@@ -18,6 +18,10 @@ from tallystack.settings import DEFAULT_AS_OF, new_run_id, shared_dir, utc_insta
 from tallystack.sources import landed
 from tallystack.sources.tables import extra_fields
 
+POSITION = ["source_file", "record_index"]
+# What the order-line checks look at.
+CHECKED = ["order_id", "order_date_time", "sku_count", "total_amount"]
+
 # --- cleaning -------------------------------------------------------------
 
 
@@ -82,17 +86,17 @@ def _distinct_lines(df: DataFrame) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = enrich.calendar_features(Inputs(spark, data_dir).clean_orders)
+    lines = enrich.calendar_features(Inputs(spark, data_dir).order_lines(*POSITION, "order_date_time"))
     return _distinct_lines(lines.select("source_file", "record_index", *enrich.CALENDAR_COLUMNS))
 
 
 def order_size_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = enrich.order_size_category(Inputs(spark, data_dir).clean_orders)
+    lines = enrich.order_size_category(Inputs(spark, data_dir).order_lines(*POSITION, "sku_count", "total_amount"))
     return _distinct_lines(lines.select("source_file", "record_index", "order_size_category", "avg_item_price"))
 
 
 def time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = enrich.time_of_day(Inputs(spark, data_dir).clean_orders)
+    lines = enrich.time_of_day(Inputs(spark, data_dir).order_lines(*POSITION, "order_date_time"))
     return _distinct_lines(lines.select("source_file", "record_index", "time_of_day"))
 
 
@@ -106,12 +110,12 @@ def enrich_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 
 def join_orders_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return enrich.phone_join(i.clean_orders, i.clean_customers)
+    return enrich.phone_join(i.order_lines(*POSITION), i.clean_customers)
 
 
 def orders_customers_blank_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return enrich.phone_join(i.clean_orders, i.clean_customers, blank_as_null=True)
+    return enrich.phone_join(i.order_lines(*POSITION), i.clean_customers, blank_as_null=True)
 
 
 # --- KPIs -----------------------------------------------------------------
@@ -136,7 +140,7 @@ def top_customers_30d(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
 
 
 def _frame_kpis(i: Inputs) -> dict[str, DataFrame]:
-    return kpis.all_kpis(i.silver_orders, i.clean_customers)
+    return kpis.all_kpis(i.kpi_lines, i.clean_customers)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -144,32 +148,34 @@ def kpi_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
 
 
 def revenue_order_grain(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return kpis.revenue_order_grain(Inputs(spark, data_dir, as_of).clean_orders)
+    return kpis.revenue_order_grain(Inputs(spark, data_dir, as_of).order_lines("order_id", "order_date_time", "total_amount"))
 
 
 def monthly_distinct_orders_approx(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return kpis.monthly_distinct_orders_approx(Inputs(spark, data_dir, as_of).silver_lines("order_id", "order_date_time", "total_amount"))
 
 
-def _sql(i: Inputs) -> dict[str, DataFrame]:
-    sql_kpis.register_silver(i.silver_customers, i.silver_orders)
-    return sql_kpis.sql_kpis(i.spark, i.as_of)
+def _sql(i: Inputs, name: str) -> DataFrame:
+    """One SQL KPI over stored silver lines, so that sums per phone start before any shuffle, whatever join made the lines."""
+    text = sql_kpis.SQL_KPIS[f"sql_{name}"]
+    tables = {sql_kpis.SILVER_CUSTOMERS: i.clean_customers, sql_kpis.SILVER_ORDERS: i.kpi_lines}
+    return sql_kpis.parameterized_sql(i.spark, text, {"as_of": i.as_of} if ":as_of" in text else None, tables)
 
 
 def sql_repeat_customers(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return _sql(Inputs(spark, data_dir, as_of))["sql_repeat_customers"]
+    return _sql(Inputs(spark, data_dir, as_of, materialize=True), "repeat_customers")
 
 
 def sql_monthly_trends(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return _sql(Inputs(spark, data_dir, as_of))["sql_monthly_trends"]
+    return _sql(Inputs(spark, data_dir, as_of, materialize=False), "monthly_trends")
 
 
 def sql_regional_revenue(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return _sql(Inputs(spark, data_dir, as_of))["sql_regional_revenue"]
+    return _sql(Inputs(spark, data_dir, as_of, materialize=True), "regional_revenue")
 
 
 def sql_top_customers_30d(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return _sql(Inputs(spark, data_dir, as_of))["sql_top_customers_30d"]
+    return _sql(Inputs(spark, data_dir, as_of, materialize=True), "top_customers_30d")
 
 
 # Revenue per region since a start date, with both bound as parameters.
@@ -192,9 +198,9 @@ def parameterized_sql(
 ) -> DataFrame:
     """Caller SQL over the silver tables ``silver_customers`` and ``silver_orders``."""
     i = Inputs(spark, data_dir, as_of)
-    sql_kpis.register_silver(i.silver_customers, i.silver_orders)
+    tables = {sql_kpis.SILVER_CUSTOMERS: i.silver_customers, sql_kpis.SILVER_ORDERS: i.silver_orders}
     bound = params if params is not None else {"since": "2025-01-01 00:00:00", "size": "VIP"}
-    return sql_kpis.parameterized_sql(spark, query, bound)
+    return sql_kpis.parameterized_sql(spark, query, bound, tables)
 
 
 # --- metrics --------------------------------------------------------------
@@ -274,13 +280,13 @@ def validate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return quality.validate_orders(Inputs(spark, data_dir, as_of).clean_orders, as_of)
+    return quality.validate_orders(Inputs(spark, data_dir, as_of).order_lines(*CHECKED), as_of)
 
 
 def check_completeness(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     i = Inputs(spark, data_dir, as_of)
     c = quality.run_checks(i.clean_customers, "customers", [quality.completeness(f) for f in quality.CUSTOMER_REQUIRED])
-    o = quality.run_checks(i.clean_orders, "orders", [quality.completeness(f) for f in quality.ORDER_REQUIRED])
+    o = quality.run_checks(i.order_lines(*CHECKED), "orders", [quality.completeness(f) for f in quality.ORDER_REQUIRED])
     return c.unionByName(o)
 
 
@@ -300,22 +306,22 @@ def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_positive(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     checks = [quality.positive("total_amount", "positive_amounts"), quality.positive("sku_count", "positive_counts")]
-    return quality.run_checks(Inputs(spark, data_dir, as_of).clean_orders, "orders", checks)
+    return quality.run_checks(Inputs(spark, data_dir, as_of).order_lines("total_amount", "sku_count"), "orders", checks)
 
 
 def check_not_future(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     check = quality.not_after("order_date_time", "date_validation", as_of)
-    return quality.run_checks(Inputs(spark, data_dir, as_of).clean_orders, "orders", [check])
+    return quality.run_checks(Inputs(spark, data_dir, as_of).order_lines("order_date_time"), "orders", [check])
 
 
 def check_ratio_range(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     check = quality.ratio_range("total_amount", "sku_count", "price_consistency")
-    return quality.run_checks(Inputs(spark, data_dir, as_of).clean_orders, "orders", [check])
+    return quality.run_checks(Inputs(spark, data_dir, as_of).order_lines("total_amount", "sku_count"), "orders", [check])
 
 
 def validation_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     i = Inputs(spark, data_dir, as_of)
-    checks = quality.validate_customers(i.clean_customers).unionByName(quality.validate_orders(i.clean_orders, as_of))
+    checks = quality.validate_customers(i.clean_customers).unionByName(quality.validate_orders(i.order_lines(*CHECKED), as_of))
     return quality.validation_summary(checks)
 
 
@@ -349,8 +355,8 @@ def top_customer_region_share(spark: SparkSession, data_dir: str, as_of: str = D
 
 def dashboard_series(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     i = Inputs(spark, data_dir, as_of, materialize=True)
-    top = kpis.top_customers_30d(i.silver_orders, i.clean_customers, keep_keys=True)
-    return reports.dashboard_series(kpis.monthly_trends(i.silver_orders), kpis.regional_revenue(i.silver_orders), top)
+    top = kpis.top_customers_30d(i.kpi_lines, i.clean_customers, keep_keys=True)
+    return reports.dashboard_series(kpis.monthly_trends(i.kpi_lines), kpis.regional_revenue(i.kpi_lines), top)
 
 
 

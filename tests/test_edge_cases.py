@@ -58,8 +58,7 @@ def test_shared_phone_repeats_lines(spark):
     )
     assert so.count() == 2
     assert kpis.regional_revenue(so).collect()[0]["regional_revenue"] == Decimal("200.0000")
-    sql_kpis.register_silver(sc, so)
-    got = sql_kpis.sql_kpis(spark, AS_OF)["sql_regional_revenue"].collect()
+    got = sql_kpis.sql_kpis(spark, AS_OF, {"silver_customers": sc, "silver_orders": so})["sql_regional_revenue"].collect()
     assert got[0]["regional_revenue"] == Decimal("400.0000")
 
 

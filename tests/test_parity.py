@@ -141,10 +141,10 @@ def test_order_grain_revenue(sample):
 
 
 def test_sql_kpis_equal_frame_kpis_on_sample(spark, sample):
-    sql_kpis.register_silver(sample["sc"], sample["so"])
-    got = sql_kpis.sql_kpis(spark, AS_OF)
+    tables = {"silver_customers": sample["sc"], "silver_orders": sample["so"]}
+    got = sql_kpis.sql_kpis(spark, AS_OF, tables)
     assert rows(got["sql_repeat_customers"]) == [("Lena Vogt", 2)]
     assert rows(got["sql_regional_revenue"]) == [("North", Decimal("27000.0000")), ("West", Decimal("26000.0000"))]
     assert rows(got["sql_top_customers_30d"]) == [("Lena Vogt", Decimal("14000.0000"))]
-    late = sql_kpis.sql_kpis(spark, "2025-12-04 00:00:00")
+    late = sql_kpis.sql_kpis(spark, "2025-12-04 00:00:00", tables)
     assert rows(late["sql_top_customers_30d"]) == []
