@@ -132,14 +132,22 @@ def _quality(text: np.ndarray, size: np.ndarray, likely: np.ndarray, texts: int)
     return np.bincount(text, likely * size, minlength=texts) / np.maximum(np.bincount(text, size, minlength=texts), 1)
 
 
-def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LineModel:
-    """Fit the field on at most ``documents`` rows of (doc_id, text, quality 0 or 1), picked by the hash of doc_id.
+def labelled_sample(documents: DataFrame, labels: DataFrame, count: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """(doc_id, text, quality) of the documents that at most ``count`` labels of 0 or 1 belong to, picked by the hash of doc_id.
+
+    The labels are picked first and sent to the documents, so no other text moves.
+    """
+    picked = labels.where("quality in (0, 1)").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+    return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+
+
+def train(sample: DataFrame) -> LineModel:
+    """Fit the field on all rows of (doc_id, text, quality 0 or 1); their texts must fit the driver.
 
     Other labels are ignored. Labels of one kind, or none at all, give a model with the same score for every text:
     high without bad documents, low without good ones.
     """
-    sample = labelled.where("quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    rows = sample.select("text", "quality").toArrow()
+    rows = sample.where("quality in (0, 1)").select("doc_id", "text", "quality").toArrow().sort_by("doc_id")
     wanted = rows["quality"].to_numpy().astype(float)
     if len(set(wanted)) < 2:
         odds = np.log((wanted.sum() + 1) / max(len(wanted) - wanted.sum(), 1e-20))
@@ -175,21 +183,31 @@ def _logit(p: np.ndarray) -> np.ndarray:
     return np.log(p / (1 - p))
 
 
-def score_documents(documents: DataFrame, model: LineModel) -> DataFrame:
-    """(doc_id, score): the probability that each document is good.
-
-    Only ``text`` is used, whole. A null text counts as empty; empty texts get the score of one empty line, equal
-    texts get equal scores, and other columns are ignored.
-    """
-
+def _scored(documents: DataFrame, model: LineModel, kept: list[str], column: str) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             text, size, features = line_features(chunk.column("text"))
             likely, _ = marginals(text, _with_neighbours(text, features) @ model.weights, model.transitions)
             logit = model.slope * _logit(_quality(text, size, likely, chunk.num_rows)) + model.shift
-            yield pa.record_batch([chunk.column("doc_id"), 1 / (1 + np.exp(-logit.clip(-50, 50)))], names=["doc_id", "score"])
+            scores = 1 / (1 + np.exp(-logit.clip(-50, 50)))
+            yield pa.record_batch([*(chunk.column(c) for c in kept), pa.array(scores)], names=[*kept, column])
 
-    return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    return documents.mapInArrow(score, documents.select(*kept, F.lit(0.0).alias(column)).schema)
+
+
+def with_scores(documents: DataFrame, model: LineModel, column: str = "score") -> DataFrame:
+    """The documents, all columns kept, with the probability that each is good as a last column; one of its name is replaced.
+
+    Only ``text`` is used, whole. A null text counts as empty; empty texts get the score of one empty line, and equal
+    texts get equal scores.
+    """
+    documents = documents.drop(column)
+    return _scored(documents, model, documents.columns, column)
+
+
+def score_documents(documents: DataFrame, model: LineModel) -> DataFrame:
+    """(doc_id, score) of every row; see ``with_scores``."""
+    return _scored(documents.select("doc_id", "text"), model, ["doc_id"], "score")
 
 
 def held_out() -> Column:
@@ -200,7 +218,7 @@ def held_out() -> Column:
 def quality_model(spark: SparkSession, data_dir: str) -> LineModel:
     """The field trained on the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out())
-    return train(read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return train(labelled_sample(read_table(spark, data_dir, "documents"), labels))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -244,3 +244,19 @@ def test_preferences(spark):
     assert (one["shared_turns"], one["prompt"], one["chosen"]) == (1, "<|user|>\nWhy?\n<|end|>\n", "<|assistant|>\nBecause.\n<|end|>\n")
     learned = [one["chosen"][s["start"] : s["end"]] for s in one["chosen_spans"]]
     assert learned == ["Because.\n<|end|>\n"] and re.fullmatch(r"<\|assistant\|>\n\n<\|end\|>\n", one["rejected"])
+
+
+def test_only_sampled_texts_are_read_for_training(spark):
+    rows = spark.range(50).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.lit(1).alias("quality"))
+    labels = rows.select("doc_id", F.when(F.col("doc_id") < 40, F.col("doc_id") % 2).alias("quality"), F.lit("x").alias("text"))
+    sample = quality.labelled_sample(rows, labels, 10)
+    got = sample.collect()
+    assert len(got) == 10 and all(r["text"] == f"text {r['doc_id']}" and r["quality"] == r["doc_id"] % 2 for r in got)
+    assert "SortMergeJoin" not in sample._jdf.queryExecution().toString()
+
+
+def test_scores_keep_all_columns(docs):
+    model = quality.train(docs.limit(0).select("doc_id", "text", F.lit(1).alias("quality")))
+    scored = quality.with_scores(docs, model, "copy")
+    assert scored.columns == [c for c in docs.columns if c != "copy"] + ["copy"]
+    assert sorted(r["doc_id"] for r in scored.collect()) == list(range(len(TEXTS)))
