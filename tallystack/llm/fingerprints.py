@@ -56,29 +56,34 @@ def with_fingerprints(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, next(iter(columns))):
-            prints = [pa.array([row.tobytes().hex() for row in fingerprint_texts(chunk.column(c))], pa.string()) for c in columns]
+            prints = [in_hexadecimal(fingerprint_texts(chunk.column(c))) for c in columns]
             yield pa.record_batch([*(chunk.column(c) for c in kept), *prints], names=[*kept, *columns.values()])
 
     schema = texts.select(*kept, *[F.lit("").alias(name) for name in columns.values()]).schema
     return texts.select(*kept, *columns).mapInArrow(compute, schema)
 
 
-def _codes(prints: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    rows = np.frombuffer(bytes.fromhex("".join(prints)), np.uint8).reshape(len(prints), -1)
-    return rows[:, 0].astype(int), np.stack([(rows[:, 1:] >> s) & 3 for s in (6, 4, 2, 0)], axis=2).reshape(len(prints), -1)
+def in_hexadecimal(prints: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes().hex() for row in prints], pa.string())
+
+
+def likeness_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How alike the rows of two tables of fingerprints are: 1 for equal ones, 0 at the bound of the difference score."""
+    a, b = (np.stack([(rows[:, 1:] >> s) & 3 for s in (6, 4, 2, 0)], axis=2).reshape(len(rows), BUCKETS).astype(int) for rows in (left, right))
+    differ = QUARTILE_DIFFERENCE[np.abs(a - b)].sum(axis=1)
+    differ = differ + np.minimum(np.abs(left[:, 0].astype(int) - right[:, 0]), MOST_LENGTH_DIFFERENCE)
+    return 1 - np.minimum(differ, BOUND) / BOUND
 
 
 def _likeness(left: pd.Series, right: pd.Series) -> pd.Series:
     both = (left.notna() & right.notna()).to_numpy()
     result = np.full(len(left), np.nan)
     if both.any():
-        (length_a, a), (length_b, b) = _codes(left[both]), _codes(right[both])
-        differ = QUARTILE_DIFFERENCE[np.abs(a.astype(int) - b)].sum(axis=1)
-        differ = differ + np.minimum(np.abs(length_a - length_b), MOST_LENGTH_DIFFERENCE)
-        result[both] = 1 - np.minimum(differ, BOUND) / BOUND
+        sides = (np.frombuffer(bytes.fromhex("".join(side[both])), np.uint8).reshape(both.sum(), -1) for side in (left, right))
+        result[both] = likeness_of(*sides)
     return pd.Series(result).astype(object).where(both, None)
 
 
 def likeness(left: str, right: str) -> Column:
-    """How alike two fingerprint columns are: 1 for equal ones, 0 at the bound of the difference score; null if either is."""
+    """``likeness_of`` two fingerprint columns in hexadecimal; null if either is."""
     return F.pandas_udf(_likeness, "double")(F.col(left), F.col(right))
