@@ -8,7 +8,11 @@ source may be of any size, and the same seed always gives the same mix.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystack.sources.tables import read_table
@@ -17,20 +21,23 @@ SEED = 17
 BROADCAST_SOURCES = 10_000
 
 
-def _cumulative(rate: Column) -> Column:
-    """P(X <= k) for k from 0 until what is left no longer shows in a hashed number."""
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-rate).alias("log_p"), F.array(F.exp(-rate)).alias("sums"))
+def poisson_table(rate: float) -> tuple[int, np.ndarray]:
+    """The smallest count whose probability shows in a hashed number, and P(X <= k) from it on, up to the largest such count."""
+    if rate <= 0:
+        return 0, np.ones(1)
+    spread = 12 * math.sqrt(rate) + 20
+    least = max(0, math.floor(rate - spread))
+    counts = np.arange(least + 1, math.ceil(rate + spread) + 1)
+    first = least * math.log(rate) - rate - math.lgamma(least + 1)
+    return least, np.cumsum(np.exp(np.cumsum(np.concatenate([[first], math.log(rate) - np.log(counts)]))))
 
-    def step(state: Column, k: Column) -> Column:
-        log_p = state["log_p"] + F.log(rate) - F.log(k.cast("double"))
-        return F.struct(log_p.alias("log_p"), F.array_append(state["sums"], F.element_at(state["sums"], -1) + F.exp(log_p)).alias("sums"))
 
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, step)["sums"]).otherwise(F.array(F.lit(1.0)))
+def _poisson_tables(rates: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([poisson_table(rate) for rate in rates], columns=["least", "sums"])
 
 
 def source_rates(documents: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """(source, rate, sums) for each source, so that the mix is about as long as the corpus.
+    """(source, rate, least, sums) for each source, so that the mix is about as long as the corpus.
 
     ``weights`` are relative shares of the characters; sources that it lacks get none. Without it all sources weigh the same.
     """
@@ -42,7 +49,8 @@ def source_rates(documents: DataFrame, weights: dict[str, float] | None = None)
     weighed = sizes.withColumn("weight", F.when(F.col("size") > 0, weight).otherwise(0.0)).checkpoint()
     total, weight_sum = weighed.agg(F.sum("size"), F.sum("weight")).first()
     rate = F.when(F.col("size") > 0, F.col("weight") / (weight_sum or 1.0) * (total or 0) / F.col("size")).otherwise(1.0)
-    return weighed.select("source", rate.alias("rate")).withColumn("sums", _cumulative(F.col("rate")))
+    table = F.pandas_udf(_poisson_tables, "least int, sums array<double>")
+    return weighed.select("source", rate.alias("rate")).withColumn("table", table("rate")).select("source", "rate", "table.*")
 
 
 def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, seed: int = SEED) -> DataFrame:
@@ -56,7 +64,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, s
         rates = F.broadcast(rates)
     rows = documents.drop("copy").select(F.struct("*").alias("row"))
     drawn = F.shiftrightunsigned(F.xxhash64("row.doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("sums", lambda p: p <= drawn))
+    copies = F.col("least") + F.size(F.filter("sums", lambda p: p <= drawn))
     wanted = rows.join(rates, F.col("row.source").eqNullSafe(F.col("source"))).select("row", copies.alias("copies")).where("copies > 0")
     copied = wanted.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     keyed = copied.withColumn("order", F.xxhash64("row.doc_id", "copy", F.lit(seed + 1)))

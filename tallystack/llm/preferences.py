@@ -1,49 +1,52 @@
 """Format pairs of a preferred and a rejected conversation for preference training.
 
 The turns that both share from the start are rendered once, as the prompt. What follows is rendered for each side, with
-the character spans that a model is to learn: the text of the assistant's turns and the marks that end them.
+the character spans that a model is to learn: the text of the assistant's turns and the marks that end them. Each pair is
+read once from its first turn to its last, so the time grows with the number of turns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import takewhile
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|{role}|>\n", "\n<|end|>\n"
 LEARNED_ROLE = "assistant"
+ROWS_AT_ONCE = 64
 
+Turn = tuple[str, str]
+Span = dict[str, int]
 
-def _shared_turns(chosen: Column, rejected: Column) -> Column:
-    """Number of turns before the first that differs in role or text, or that only one side has."""
-    both = F.least(F.size(chosen), F.size(rejected))
-    differ = F.filter(F.sequence(F.lit(0), both), lambda i: (i == both) | ~F.get(chosen, i).eqNullSafe(F.get(rejected, i)))
-    return F.array_min(differ)
-
-
-def _opening(turn: Column) -> Column:
-    before, after = TURN_START.split("{role}")
-    return F.concat(F.lit(before), F.coalesce(turn["role"], F.lit("")), F.lit(after))
+_SPANS = "array<struct<start:int,end:int>>"
+FORMATTED = f"shared_turns int, prompt string, chosen string, chosen_spans {_SPANS}, rejected string, rejected_spans {_SPANS}"
+_SPAN_KIND = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+_KINDS = [pa.int32(), pa.string(), pa.string(), _SPAN_KIND, pa.string(), _SPAN_KIND]
 
 
-def _body(turn: Column) -> Column:
-    return F.concat(F.coalesce(turn["text"], F.lit("")), F.lit(TURN_END))
+def rendered(turns: list[Turn]) -> tuple[str, list[Span]]:
+    """The text of some turns, and where in it stands what the model itself would write."""
+    parts, spans, at = [], [], 0
+    for role, text in turns:
+        opening, body = TURN_START.format(role=role), text + TURN_END
+        parts += [opening, body]
+        start, at = at + len(opening), at + len(opening) + len(body)
+        if role == LEARNED_ROLE:
+            spans.append({"start": start, "end": at})
+    return "".join(parts), spans
 
 
-def _rendered(turns: Column) -> Column:
-    return F.array_join(F.transform(turns, lambda t: F.concat(_opening(t), _body(t))), "")
+def format_pair(chosen: list[Turn], rejected: list[Turn]) -> tuple[int, str, str, list[Span], str, list[Span]]:
+    """``FORMATTED`` for the turns of two conversations."""
+    shared = sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(chosen, rejected)))
+    return shared, rendered(chosen[:shared])[0], *rendered(chosen[shared:]), *rendered(rejected[shared:])
 
 
-def _learned(turns: Column) -> Column:
-    """(start, end) in the rendered turns of everything that the model itself would write."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-
-    def step(state: Column, turn: Column) -> Column:
-        begin = state["at"] + F.length(_opening(turn))
-        end = begin + F.length(_body(turn))
-        span = F.struct(begin.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(turn["role"] == LEARNED_ROLE, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
-
-    return F.aggregate(turns, start, step)["spans"]
+def _turns(conversation: list[dict | None] | None) -> list[Turn]:
+    return [((turn or {}).get("role") or "", (turn or {}).get("text") or "") for turn in conversation or []]
 
 
 def format_preferences(pairs: DataFrame) -> DataFrame:
@@ -51,17 +54,20 @@ def format_preferences(pairs: DataFrame) -> DataFrame:
 
     ``pairs`` has ``pair_id`` and ``chosen`` and ``rejected``, arrays of (role, text) in the order of the turns; other
     columns are ignored. Null texts and roles count as empty and null conversations as having no turns. A pair is left
-    out when either side has nothing to learn after the prompt, as with equal conversations.
+    out when either side has nothing to learn after the prompt, as with equal conversations. Repeated pairs each give a row.
     """
-    none = F.array().cast("array<struct<role:string,text:string>>")
-    sides = pairs.select("pair_id", *[F.coalesce(F.transform(c, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))), none).alias(c) for c in ("chosen", "rejected")])
-    split = sides.withColumn("shared_turns", _shared_turns(F.col("chosen"), F.col("rejected")))
-
-    def rest(side: str) -> Column:
-        return F.slice(side, F.col("shared_turns") + 1, F.size(side))
-
-    formatted = split.select(
-        "pair_id", "shared_turns", _rendered(F.slice("chosen", F.lit(1), F.col("shared_turns"))).alias("prompt"),
-        *[column for side in ("chosen", "rejected") for column in (_rendered(rest(side)).alias(side), _learned(rest(side)).alias(f"{side}_spans"))],
-    )
-    return formatted.where((F.size("chosen_spans") > 0) & (F.size("rejected_spans") > 0))
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                found = [format_pair(*map(_turns, sides)) for sides in zip(part.column("chosen").to_pylist(), part.column("rejected").to_pylist())]
+                usable = [i for i, row in enumerate(found) if row[3] and row[5]]
+                columns = [pa.array([found[i][k] for i in usable], kind) for k, kind in enumerate(_KINDS)]
+                yield pa.record_batch([part.column("pair_id").take(pa.array(usable, pa.int64())), *columns], names=["pair_id", *names])
+
+    names = [field.split()[0] for field in FORMATTED.split(", ")]
+    kind = pairs.schema["pair_id"].dataType.simpleString()
+    turns = "array<struct<role:string,text:string>>"
+    sides = [F.transform(c, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).cast(turns).alias(c) for c in ("chosen", "rejected")]
+    return pairs.select("pair_id", *sides).mapInArrow(render, f"pair_id {kind}, {FORMATTED}")

@@ -275,9 +275,13 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing repeats of 400 bytes takes from each document, and a digest of what it keeps."""
+    """What removing repeats of 400 bytes takes from each document, a digest of what it keeps, and the kept text.
+
+    Where a character was cut, the kept text has a replacement character; the digest is of the bytes.
+    """
     cut = remove_repeats(read_table(spark, data_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return cut.select(
-        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )

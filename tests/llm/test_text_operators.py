@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -99,6 +100,15 @@ def test_repeats(spark, docs, empty, length):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeated_text_of_documents(spark, odd):
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
+    want = dict(zip(texts, repeated_bytes(list(texts.values()), 400).values()))
+    got = {r["doc_id"]: r for r in repeats.repeated_text(spark, odd).collect()}
+    assert {i: r["kept_sha256"] for i, r in got.items()} == {i: hashlib.sha256(b).hexdigest() for i, b in want.items()}
+    assert all(r["kept_text"] == want[i].decode(errors="replace") for i, r in got.items())
+    assert all(r["n_bytes"] - r["n_removed"] == len(want[i]) for i, r in got.items())
+
+
 def test_merging_front_coded_runs():
     rng = random.Random(9)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(0, 9))) for _ in range(rng.randint(0, 40))) for _ in range(7)]
@@ -260,3 +270,37 @@ def test_scores_keep_all_columns(docs):
     scored = quality.with_scores(docs, model, "copy")
     assert scored.columns == [c for c in docs.columns if c != "copy"] + ["copy"]
     assert sorted(r["doc_id"] for r in scored.collect()) == list(range(len(TEXTS)))
+
+
+def plain_poisson(rate: float, drawn: float) -> int:
+    count, chance = 0, np.exp(-rate)
+    total = chance
+    while total <= drawn and chance > 0:
+        count += 1
+        chance *= rate / count
+        total += chance
+    return count
+
+
+def test_poisson_counts_equal_a_plain_inversion():
+    rng = random.Random(1)
+    for rate in (0.01, 0.7, 3.0, 40.0, 600.0):
+        least, sums = mixing.poisson_table(rate)
+        for drawn in (rng.random() for _ in range(200)):
+            assert least + int((sums <= drawn).sum()) == plain_poisson(rate, drawn)
+    least, sums = mixing.poisson_table(1e6)
+    assert least > 900_000 and len(sums) < 50_000 and sums[-1] == pytest.approx(1, abs=1e-6)
+
+
+def test_a_tiny_source_beside_a_large_one(spark):
+    rows = spark.createDataFrame([(1, "x", "tiny"), (2, "y" * 1_000_000, "large")], "doc_id long, text string, source string")
+    counts = {r["source"]: r["count"] for r in mixing.mix_sources(rows).groupBy("source").count().collect()}
+    assert counts["tiny"] == pytest.approx(500_000, rel=0.02)
+
+
+def test_formatting_time_grows_with_the_turns():
+    # Turns made up for the test.
+    turns = [("user" if i % 2 else "assistant", f"turn {i}") for i in range(20_000)]
+    shared, prompt, chosen, spans, rejected, _ = preferences.format_pair(turns, [*turns[:-2], ("assistant", "other")])
+    assert shared == 19_998 and prompt.count("<|end|>") == shared
+    assert chosen[spans[0]["start"] : spans[0]["end"]] == "turn 19998\n<|end|>\n" and "other" in rejected
