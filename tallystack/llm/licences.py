@@ -1,37 +1,32 @@
 """Find licence notices in text by MinHash over windows of words.
 
 For each notice, every text is cut into overlapping windows of the notice's length. A window is retrieved when one of its
-MinHash bands equals the notice's. Then the shingles that the window really shares with the notice are counted.
-Everything is a column expression, so texts never leave the JVM.
+MinHash bands equals the notice's. Then the shingles that the windows around it really share with the notice are counted,
+at every start. Everything is a column expression, so texts never leave the JVM.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystack.sources.tables import read_table
 
-#: Notices as their licences word them.
-NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT (grant)": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction"
-    ),
-    "BSD (terms)": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met"
-    ),
-}
+
+def _read_notices() -> dict[str, str]:
+    text = files(__package__).joinpath("licence_notices.txt").read_text(encoding="utf-8")
+    blocks = (block.partition("\n") for block in ("\n" + text).split("\n== ")[1:])
+    return {name: " ".join(notice.split()) for name, _, notice in blocks}
+
+
+NOTICES = _read_notices()
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 #: Each hash gives two bands of one row, its smallest and its largest value. A window that has 0.8 of a notice, and as
-#: many other shingles as that leaves room for, has a Jaccard similarity of 2/3 with it: 4 bands find it at 0.988.
-HASH_STEPS = (0, 0x5DEECE66D1234567)
+#: many other shingles as that leaves room for, has a Jaccard similarity of 2/3 with it: 8 bands find it at 0.9998.
+HASH_STEPS = (0, 0x5DEECE66D1234567, 0x2545F4914F6CDD1D, 0x1B873593CC9E2D51)
 
 
 def _words(text: Column) -> Column:
@@ -49,66 +44,83 @@ def _rehashed(hash_: Column, step: int) -> Column:
     return F.xxhash64(hash_.bitwiseXOR(F.lit(step))) if step else hash_
 
 
-def _bands(notice: list[int], spark: SparkSession) -> list[tuple[int, int, int, int]]:
-    """For each hash the smallest and largest value of a notice, each followed by the shingle that has it."""
-    row = spark.range(1).select(*[_ranked(notice, step) for step in HASH_STEPS]).first()
-    return [(*ranked[0], *ranked[-1]) for ranked in row]
+def _templates(spark: SparkSession, notices: dict[str, str]) -> tuple[Column, list[int]]:
+    """The notices as one array column, and the shingles of which a text must have one for a band to be equal.
 
-
-def _ranked(notice: list[int], step: int) -> Column:
-    return F.array_sort(F.transform(F.lit(notice), lambda h: F.struct(_rehashed(h, step).alias("value"), h.alias("shingle"))))
-
-
-def _best_window(notice: list[int], bands: list[tuple[int, int, int, int]]) -> Column:
-    """(missing, start) of the retrieved window with the largest share of the notice's shingles; null if there is none."""
-    size = len(notice)
-    shingles = F.lit(sorted({shingle for _, low, _, high in bands for shingle in (low, high)}))
+    ``lows`` and ``highs`` are a notice's bands, by hash; ``telling`` the shingles that give their values.
+    """
+    rows = spark.createDataFrame(list(notices.items()), "name string, text string").select("name", _words(F.col("text")).alias("words"))
+    hashed = rows.select("name", _shingle_hashes("words").alias("shingles"))
+    ranked = [F.array_sort(F.transform("shingles", lambda h: F.struct(_rehashed(h, step).alias("value"), h.alias("shingle")))) for step in HASH_STEPS]
+    templates, all_telling = [], set()
+    for name, shingles, orders in hashed.select("name", "shingles", F.array(*ranked)).collect():
+        if not shingles:
+            raise ValueError(f"a notice with fewer than {SHINGLE_WORDS} words: {name}")
+        telling = {order[i]["shingle"] for order in orders for i in (0, -1)}
+        all_telling |= telling
+        values = {"shingles": sorted(set(shingles)), "telling": sorted(telling), "lows": [o[0]["value"] for o in orders], "highs": [o[-1]["value"] for o in orders]}
+        templates.append(F.struct(F.lit(name).alias("name"), F.lit(len(shingles)).alias("size"), *[F.lit(v).alias(k) for k, v in values.items()]))
+    return F.array(*templates), sorted(all_telling)
+
+
+def _best_window(notice: Column) -> Column:
+    """(missing, name, size, start) of the window with the most of the notice's shingles, if one around it is retrieved."""
+    size = notice["size"]
     last = F.greatest(F.size("h0") - size, F.lit(0))
-    step = F.lit(max(1, size // 8))
 
     def around(place: Column) -> Column:
         first = F.least(F.greatest(place - size + 1, F.lit(0)), last)
-        return F.sequence(first, F.greatest(first, F.least(place, last)), step)
+        return F.sequence(first, F.greatest(first, F.least(place, last)))
 
-    def alike(start: Column) -> Column:
+    def retrieved(start: Column) -> Column:
         equal = F.lit(False)
-        for i, (low, _, high, _) in enumerate(bands):
-            window = F.slice(f"h{i}", start + 1, F.lit(size))
-            equal = equal | (F.array_min(window) == low) | (F.array_max(window) == high)
+        for i in range(len(HASH_STEPS)):
+            window = F.slice(f"h{i}", start + 1, size)
+            equal = equal | (F.array_min(window) == notice["lows"][i]) | (F.array_max(window) == notice["highs"][i])
         return equal
 
     def share(start: Column) -> Column:
-        part = F.size(F.array_intersect(F.slice("h0", start + 1, F.lit(size)), F.lit(notice))) / len(set(notice))
+        part = F.size(F.array_intersect(F.slice("h0", start + 1, size), notice["shingles"])) / F.size(notice["shingles"])
         return F.struct((-part).alias("missing"), start.alias("start"))
 
-    places = F.filter(F.sequence(F.lit(0), F.size("h0") - 1), lambda i: F.array_contains(shingles, F.get("h0", i)))
+    places = F.filter(F.sequence(F.lit(0), F.size("h0") - 1), lambda i: F.array_contains(notice["telling"], F.get("h0", i)))
     starts = F.array_distinct(F.flatten(F.transform(places, around)))
-    return F.array_min(F.transform(F.filter(starts, alike), share))
+    best = F.when(F.exists(starts, retrieved), F.array_min(F.transform(starts, share)))
+    return F.struct(best["missing"].alias("missing"), notice["name"].alias("name"), size.alias("size"), best["start"].alias("start"))
+
+
+def _closest(found: Column) -> Column:
+    """Without notices that a like one, of nearly the same length and at the same place, matches better."""
+
+    def beaten(one: Column) -> Column:
+        def beats(other: Column) -> Column:
+            room = one["size"] / 4
+            same = (F.abs(other["size"] - one["size"]) <= room) & (F.abs(other["start"] - one["start"]) <= room)
+            return same & (other["missing"] < one["missing"])
+
+        return F.exists(found, beats)
+
+    return F.filter(found, lambda one: ~beaten(one))
 
 
 def find_licences(documents: DataFrame, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
     """(doc_id, licences): for each document the notices found, as (name, share of its shingles, first word).
 
-    Each notice needs SHINGLE_WORDS words. Of several places the one with the highest share counts, then the first. A
-    null or short text has no licences; columns other than ``doc_id`` and ``text`` are ignored.
+    Each notice needs SHINGLE_WORDS words. Of several places of one notice that with the highest share counts, then the
+    first; of notices that differ in a few words, such as a version, the one that fits best. A null or short text has no
+    licences, repeated rows give a row each, and columns other than ``doc_id`` and ``text`` are ignored.
     """
-    spark = documents.sparkSession
-    hashes = {name: spark.range(1).select(_words(F.lit(text)).alias("words")).select(_shingle_hashes("words")).first()[0] for name, text in notices.items()}
-    if short := [name for name, found in hashes.items() if not found]:
-        raise ValueError(f"notices with fewer than {SHINGLE_WORDS} words: {short}")
-    bands = [_bands(found, spark) for found in hashes.values()]
+    templates, telling = _templates(documents.sparkSession, notices)
+    hashed = documents.select("doc_id", _words(F.coalesce("text", F.lit(""))).alias("words")).select("doc_id", _shingle_hashes("words").alias("all"))
     # A window can equal a notice in a band only if it holds the very shingle that gives the notice's value, so only
     # texts with such shingles, and windows around them, need be looked at.
-    telling = sorted({shingle for notice in bands for _, low, _, high in notice for shingle in (low, high)})
-    hashed = documents.select("doc_id", _words(F.coalesce("text", F.lit(""))).alias("words")).select("doc_id", _shingle_hashes("words").alias("all"))
     hashed = hashed.select("doc_id", F.when(F.arrays_overlap("all", F.lit(telling)), F.col("all")).alias("h0"))
-    rehashed = [F.transform("h0", lambda h: _rehashed(h, HASH_STEPS[1])).alias("h1")]
-    best = hashed.select("doc_id", "h0", *rehashed).select("doc_id", *[F.when(F.col("h0").isNotNull(), _best_window(notice, b)).alias(f"n{i}") for i, (notice, b) in enumerate(zip(hashes.values(), bands))])
-    found = [
-        F.when(F.col(f"n{i}.missing") <= -containment, F.struct(F.lit(name).alias("name"), (-F.col(f"n{i}.missing")).alias("share"), F.col(f"n{i}.start").alias("word")))
-        for i, name in enumerate(hashes)
-    ]
-    return best.select("doc_id", F.array_compact(F.array(*found)).alias("licences"))
+    hashed = hashed.select("doc_id", "h0", *[F.transform("h0", lambda h: _rehashed(h, step)).alias(f"h{i}") for i, step in enumerate(HASH_STEPS) if i])
+    near = F.filter(templates, lambda notice: F.arrays_overlap(notice["telling"], "h0"))
+    found = F.filter(F.transform(near, _best_window), lambda best: best["missing"] <= -containment)
+    listed = hashed.select("doc_id", F.when(F.col("h0").isNotNull(), found).alias("found"))
+    shown = F.transform(_closest(F.col("found")), lambda best: F.struct(best["name"].alias("name"), (-best["missing"]).alias("share"), best["start"].alias("word")))
+    return listed.select("doc_id", F.coalesce(shown, F.array().cast("array<struct<name:string,share:double,word:int>>")).alias("licences"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
