@@ -8,8 +8,9 @@ texts never leave the JVM.
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +26,12 @@ RANDOM = ("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 STATES = len(ALPHABET) + 1  # any other character is state 0
+#: Other characters, small letters, capitals, digits and marks.
+KINDS = np.array([0] + [1] * 26 + [2] * 26 + [3] * 10 + [4] * 5)
+PRIOR_SHARE = 0.3
 LEAST_RATIO = 1.0  # mean log-likelihood ratio of a transition in a stretch as long as the shortest key, or longer
 SAMPLE_DOCUMENTS = 500
-SAMPLE_SECRETS = 20_000
+SAMPLE_STRINGS = 10_000
 
 _SPANS = "array<struct<start:int,end:int,kind:int>>"
 
@@ -56,22 +60,30 @@ def _state(character: Column) -> Column:
     return F.instr(F.lit(ALPHABET), character)
 
 
+def _likelihoods(counts: np.ndarray) -> np.ndarray:
+    """Transition probabilities from counts, mixed with how often the characters' kinds follow each other.
+
+    So a pair of letters that the samples lack is judged like other pairs of, say, a small letter and a capital.
+    """
+    members = np.eye(KINDS.max() + 1)[KINDS]
+    between = members.T @ counts @ members + 1
+    prior = (between / between.sum(axis=1, keepdims=True) / members.sum(axis=0))[KINDS][:, KINDS]
+    return (1 - PRIOR_SHARE) * (counts + prior) / (counts.sum(axis=1, keepdims=True) + 1) + PRIOR_SHARE * prior
+
+
 def train_ratios(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratios of all character transitions from rows of (value string, is_secret boolean).
+    """Log-likelihood ratios of all character transitions, random over ordinary, from rows of (value string, is_secret boolean).
 
-    The result has STATES * STATES entries, random over ordinary, with one added to every count.
+    The result has STATES * STATES entries. Null labels and values without transitions are ignored.
     """
     states = F.transform(F.split("value", ""), _state)
     steps = F.zip_with(F.slice(states, 1, F.size(states) - 1), F.slice(states, 2, F.size(states) - 1), lambda a, b: a * STATES + b)
-    pairs = samples.where(F.length("value") > 1).select("is_secret", F.explode(steps).alias("step"))
-    counts = {(r["is_secret"], r["step"]): r["count"] for r in pairs.groupBy("is_secret", "step").count().collect()}
-
-    def log_likely(secret: bool, step: int) -> float:
-        row = step - step % STATES
-        total = sum(counts.get((secret, row + i), 0) + 1 for i in range(STATES))
-        return math.log((counts.get((secret, step), 0) + 1) / total)
-
-    return [log_likely(True, s) - log_likely(False, s) for s in range(STATES * STATES)]
+    pairs = samples.where((F.length("value") > 1) & F.col("is_secret").isNotNull()).select("is_secret", F.explode(steps).alias("step"))
+    counts = np.zeros((2, STATES * STATES))
+    for secret, step, count in pairs.groupBy("is_secret", "step").count().collect():
+        counts[int(secret), step] = count
+    ordinary, random = (_likelihoods(table.reshape(STATES, STATES)) for table in counts)
+    return np.log(random / ordinary).ravel().tolist()
 
 
 def _has_random_stretch(value: Column, ratios: Column) -> Column:
@@ -155,13 +167,30 @@ def mask_secrets(documents: DataFrame, ratios: list[float], mark: str = "[secret
 
 
 def labelled_samples(documents: DataFrame) -> DataFrame:
-    """(value, is_secret): words of at most SAMPLE_DOCUMENTS documents, and SAMPLE_SECRETS strings made from hashes."""
-    some = documents.where("text is not null").select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    words = some.select(F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}{4,}"), F.lit(0))).alias("value"))
+    """(value, is_secret): ordinary strings and random ones for the two models.
+
+    Ordinary ones are words of at most SAMPLE_DOCUMENTS documents, the identifiers and paths that programmers make of such
+    words, and numbers, UUIDs, gene sequences and rows of one mark. Random ones are keys of mixed letters and digits. What is not taken from
+    documents is made from hashes, SAMPLE_STRINGS of each kind. The documents are picked by their ids before any text is read.
+    """
+    picked = documents.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    some = documents.select("doc_id", "text").join(F.broadcast(picked.distinct()), "doc_id")
+    words = some.select(F.regexp_extract_all("text", F.lit(r"\p{L}{4,}"), F.lit(0)).alias("words"))
+    named = words.select("words", F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - 3, F.lit(1)), F.lit(4))).alias("at"))
+    few = named.select(F.slice("words", F.col("at"), F.lit(4)).alias("few"))
+    made = few.select(F.explode(F.array(F.array_join(F.transform("few", F.initcap), ""), *[F.array_join("few", mark) for mark in "/_-"])).alias("value"))
+
     digest = F.sha2(F.col("id").cast("string"), 256)
-    key = F.when(F.col("id") % 3 == 0, digest).when(F.col("id") % 3 == 1, F.base64(F.unhex(digest))).otherwise(F.upper(F.base64(F.unhex(digest))))
-    keys = documents.sparkSession.range(SAMPLE_SECRETS).select(key.alias("value"))
-    return words.withColumn("is_secret", F.lit(False)).unionByName(keys.withColumn("is_secret", F.lit(True)))
+    key = F.base64(F.unhex(digest))
+    blocks = [F.substring(digest, start, size) for start, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    ruler = F.repeat(F.substring(F.lit("=-_/+"), (F.col("id") % 5 + 1).cast("int"), F.lit(1)), F.lit(30))
+    ordinary = [F.regexp_replace(digest, "[a-f]", ""), F.concat_ws("-", *blocks), F.translate(digest, "0123456789abcdef", "ACGT" * 4), ruler]
+    numbers = documents.sparkSession.range(SAMPLE_STRINGS)
+    kinds = {False: ordinary, True: [key, F.upper(key)]}
+    parts = [words.select(F.explode("words").alias("value")), made]
+    labelled = [part.withColumn("is_secret", F.lit(False)) for part in parts]
+    labelled += [numbers.select(F.explode(F.array(*values)).alias("value"), F.lit(secret).alias("is_secret")) for secret, values in kinds.items()]
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def _listed(spans: Column) -> Column:
