@@ -49,7 +49,8 @@ def _templates(spark: SparkSession, notices: dict[str, str]) -> tuple[Column, li
 
     ``lows`` and ``highs`` are a notice's bands, by hash; ``telling`` the shingles that give their values.
     """
-    rows = spark.createDataFrame(list(notices.items()), "name string, text string").select("name", _words(F.col("text")).alias("words"))
+    listed = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(text).alias("text")) for name, text in notices.items()])
+    rows = spark.range(1).select(F.inline(listed)).select("name", _words(F.col("text")).alias("words"))
     hashed = rows.select("name", _shingle_hashes("words").alias("shingles"))
     ranked = [F.array_sort(F.transform("shingles", lambda h: F.struct(_rehashed(h, step).alias("value"), h.alias("shingle")))) for step in HASH_STEPS]
     templates, all_telling = [], set()
