@@ -14,6 +14,7 @@ shows as two anchors that agree on enough bytes to the right and to the left.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -29,6 +30,7 @@ LENGTH = 400
 GRAM = 64
 RUN_BYTES = 12_000_000
 RANGE_SUFFIXES = 20_000
+SHARES = 1000
 
 _random = np.random.default_rng(11)
 _CODES = _random.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -70,7 +72,10 @@ def _heads(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """(doc_id, place, head) of the anchors whose gram occurs at more than one place."""
+    """(doc_id, place, head) of the anchors whose gram occurs at more than one place.
+
+    The anchors of a very frequent gram are dealt over many tasks.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
@@ -83,8 +88,14 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
             )
 
     found = texts.where("doc_id is not null").mapInArrow(find, "doc_id long, place int, gram long, head long")
-    often = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    return found.join(often, "gram", "left_semi").select("doc_id", "place", "head")
+    often = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    share = max(1, math.ceil((often.agg(F.sum("n")).first()[0] or 0) / SHARES))
+    dealt = often.select("gram", F.ceil(F.col("n") / share).cast("int").alias("shares"))
+    busy = dealt.where("shares > 1")  # at most SHARES grams, since each holds more than one share of all anchors
+    salt = F.pmod(F.xxhash64("doc_id", "place"), F.coalesce("shares", F.lit(1))).cast("int")
+    salted = found.join(F.broadcast(busy), "gram", "left").withColumn("salt", salt)
+    known = dealt.select("gram", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("salt"))
+    return salted.join(known, ["gram", "salt"], "left_semi").select("doc_id", "place", "head")
 
 
 def common_prefix(a: bytes, b: bytes, start: int) -> int:
