@@ -75,6 +75,7 @@ def cleaned_customer_rows(raw: DataFrame) -> DataFrame:
         standardize_region(F.col("region")).alias("region"),
         "source_file",
         "line_number",
+        *[c for c in ("file_modified_at",) if c in raw.columns],
         *extra_fields(raw),
     )
 

@@ -15,6 +15,20 @@ from tallystack.operators.clean import cleaned_customer_rows
 TRACKED = ["customer_name", "mobile_number", "region"]
 
 
+def _compared_rows(raw: DataFrame) -> DataFrame:
+    """Every cleaned customer row with its tracked values as ``now`` and whether it ``starts`` a version."""
+    within = Window.partitionBy("customer_id", "source_file").orderBy("line_number")
+    across = Window.partitionBy("customer_id").orderBy("source_file")
+    cleaned = cleaned_customer_rows(raw)
+    times = [c for c in ("file_modified_at",) if c in cleaned.columns]
+    rows = cleaned.select("customer_id", "source_file", "line_number", *times, F.struct(*TRACKED).alias("now"))
+    last = rows.groupBy("customer_id", "source_file").agg(F.max_by("now", "line_number").alias("last"))
+    last = last.select("customer_id", "source_file", F.lag("last").over(across).alias("earlier"))
+    before = F.coalesce(F.lag("now").over(within), "earlier")
+    compared = rows.join(last, ["customer_id", "source_file"]).withColumn("before", before)
+    return compared.withColumn("starts", F.col("before").isNull() | ~F.col("now").eqNullSafe(F.col("before"))).drop("earlier", "before")
+
+
 def customer_versions(raw: DataFrame) -> DataFrame:
     """(customer_id, version, the three tracked values, valid_from, valid_to) for every version of every id.
 
@@ -23,12 +37,7 @@ def customer_versions(raw: DataFrame) -> DataFrame:
     """
     within = Window.partitionBy("customer_id", "source_file").orderBy("line_number")
     across = Window.partitionBy("customer_id").orderBy("source_file")
-    rows = cleaned_customer_rows(raw).select("customer_id", "source_file", "line_number", F.struct(*TRACKED).alias("now"))
-    last = rows.groupBy("customer_id", "source_file").agg(F.max_by("now", "line_number").alias("last"))
-    last = last.select("customer_id", "source_file", F.lag("last").over(across).alias("earlier"))
-    before = F.coalesce(F.lag("now").over(within), "earlier")
-    compared = rows.join(last, ["customer_id", "source_file"]).withColumn("before", before)
-    starts = compared.where(F.col("before").isNull() | ~F.col("now").eqNullSafe(F.col("before"))).drop("earlier", "before").checkpoint()
+    starts = _compared_rows(raw).where("starts").checkpoint()
 
     counts = starts.groupBy("customer_id", "source_file").agg(F.count(F.lit(1)).alias("versions"))
     earlier = F.coalesce(F.sum("versions").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -40,3 +49,18 @@ def customer_versions(raw: DataFrame) -> DataFrame:
         F.col("source_file").alias("valid_from"),
         F.coalesce(F.lead("source_file").over(within), "next_file").alias("valid_to"),
     )
+
+
+def row_versions(raw: DataFrame) -> DataFrame:
+    """(customer_id, version, mobile_number, source_file, line_number, file_modified_at): the version each row belongs to."""
+    within = Window.partitionBy("customer_id", "source_file").orderBy("line_number")
+    across = Window.partitionBy("customer_id").orderBy("source_file")
+    rows = _compared_rows(raw).checkpoint()
+    counts = rows.groupBy("customer_id", "source_file").agg(F.count_if("starts").alias("versions"))
+    earlier = F.coalesce(F.sum("versions").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counts = counts.select("customer_id", "source_file", earlier.alias("earlier"))
+    # The frame takes in all copies of a row, so that each counts the start that one of them holds.
+    version = F.col("earlier") + F.count_if("starts").over(within.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.join(counts, ["customer_id", "source_file"]).select(
+        "customer_id", version.alias("version"), F.col("now.mobile_number").alias("mobile_number"), "source_file", "line_number", "file_modified_at"
+    )

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystack.operators import affinity, clean, cohorts, enrich, forecast, history, identity, kpis, lifetime_value, metrics, quality, reports, sql_kpis
-from tallystack.plans import layers
+from tallystack.operators import affinity, clean, cohorts, enrich, forecast, history, identity, kpis, lifetime_value, metrics, phone_matches, quality, reports, sql_kpis
+from tallystack.plans import layers, warehouse
 from tallystack.plans.inputs import Inputs
 from tallystack.plans.store import RunStore
 from tallystack.settings import DEFAULT_AS_OF, new_run_id, shared_dir, utc_instant
@@ -471,6 +471,20 @@ def customer_scd_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.customer_versions(Inputs(spark, data_dir).raw_customers)
 
 
+def unmatched_phone_matches(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Likely customer phones behind the order phones that no customer holds, with the spend at stake."""
+    i = Inputs(spark, data_dir, as_of)
+    return phone_matches.unmatched_phone_matches(i.order_lines("total_amount"), i.clean_customers)
+
+
+def warehouse_star_build(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Store order lines, customer versions, products and days as a star schema; returns the order lines."""
+    i = Inputs(spark, data_dir, as_of)
+    return warehouse.build_star(run_store(spark, root, run_id), i.raw_customers, i.clean_orders)
+
+
 def monthly_revenue_forecast(
     spark: SparkSession, data_dir: str, horizon: int = 3, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
