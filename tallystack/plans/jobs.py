@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystack.operators import affinity, clean, cohorts, enrich, forecast, history, identity, kpis, lifetime_value, metrics, phone_matches, quality, reports, sql_kpis
+from tallystack.operators import affinity, clean, cohorts, enrich, forecast, history, identity, kpis, lifetime_value, metrics, phone_matches, quality, recommendations, reports, sql_kpis
 from tallystack.plans import layers, warehouse
 from tallystack.plans.inputs import Inputs
 from tallystack.plans.store import RunStore
@@ -262,6 +262,14 @@ def product_affinity(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
     return affinity.product_affinity(Inputs(spark, data_dir, as_of).order_lines("order_id", "sku_id"))
 
 
+def product_recommendations(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, cutoff: str | None = None, offers: int = recommendations.OFFERS
+) -> DataFrame:
+    """New products to offer each phone, from what was bought before ``cutoff``, by default 90 days before ``as_of``."""
+    start = utc_instant(cutoff) if cutoff else utc_instant(as_of) - F.make_interval(days=F.lit(90))
+    return recommendations.recommendations(Inputs(spark, data_dir, as_of).order_lines("order_date_time", "sku_id"), start, offers)
+
+
 def repeat_rate_by_cohort(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per month of first order: how many phones started then, and the share that ordered again."""
     return cohorts.repeat_rate_by_cohort(Inputs(spark, data_dir, as_of).order_lines("order_id", "order_date_time"))
