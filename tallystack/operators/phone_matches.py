@@ -44,7 +44,8 @@ def unmatched_phone_matches(lines: DataFrame, customers: DataFrame) -> DataFrame
     spent = lines.where("mobile_number != ''").groupBy(F.col("mobile_number").alias("order_phone")).agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("total_amount").cast("decimal(28,4)").alias("amount")
     )
-    lost = spent.join(held, F.col("order_phone") == F.col("customer_phone"), "left_anti")
+    # An anti join would be moved below the sums, and then gather all lines of a busy phone in one task.
+    lost = spent.join(held, F.col("order_phone") == F.col("customer_phone"), "left").where("customer_phone is null").drop("customer_phone")
     lost = lost.withColumn("order_form", without_prefix(F.col("order_phone")))
     held = held.withColumn("customer_form", without_prefix(F.col("customer_phone")))
     orders = lost.select("*", F.explode(_traces("order_form", "+", "-")).alias("trace"))
