@@ -90,3 +90,33 @@ def test_extracts_dated_long_before_the_newest_are_read(spark, scratch_dir):
     assert ostream.ingest_orders(spark, landing, f"{scratch_dir}/out", AS_OF).count() == 5
     land(spark, landing, "backfill", extract(1, 4), ORDER_SCHEMA, now - 30 * 86400)
     assert ostream.ingest_orders(spark, landing, f"{scratch_dir}/out", AS_OF).count() == 9
+
+
+def two_holders(spark):
+    """Customers of whom two share a phone, and a count of how often their rows are read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    rows = [("C1", "a", "1000000000", "West"), ("C2", "b", "1000000000", "East"), ("C3", "c", "1000000001", "West")]
+    seen = spark.sparkContext.parallelize(rows, 1).map(read)
+    return spark.createDataFrame(seen, "customer_id string, customer_name string, mobile_number string, region string"), reads
+
+
+def check_stream(spark, scratch_dir, stream, batch_result):
+    landing, now = f"{scratch_dir}/landing", time.time()
+    for day in [1, 2, 3]:
+        land(spark, landing, f"d{day}", extract(day, 5), ORDER_SCHEMA, now - 100 + day)
+    customers, reads = two_holders(spark)
+    result = stream(spark, landing, customers, f"{scratch_dir}/out", AS_OF, files_per_batch=1)
+    assert reads.value == 3, "customers are read once, not once per micro-batch"
+    raw = spark.createDataFrame([r for day in [1, 2, 3] for r in extract(day, 5)], ORDER_SCHEMA)
+    expected = batch_result(enrich.enrich_orders(clean.clean_orders(raw, AS_OF), customers), customers)
+    assert result.schema.simpleString() == expected.schema.simpleString()
+    assert same(result, expected)
+
+
+def test_monthly_stream_reads_customers_once(spark, scratch_dir):
+    check_stream(spark, scratch_dir, ostream.stream_monthly_trends, lambda lines, customers: kpis.monthly_trends(lines))
