@@ -120,3 +120,7 @@ def check_stream(spark, scratch_dir, stream, batch_result):
 
 def test_monthly_stream_reads_customers_once(spark, scratch_dir):
     check_stream(spark, scratch_dir, ostream.stream_monthly_trends, lambda lines, customers: kpis.monthly_trends(lines))
+
+
+def test_top_customer_stream_reads_customers_once(spark, scratch_dir):
+    check_stream(spark, scratch_dir, ostream.stream_top_customers_30d, kpis.top_customers_30d)
