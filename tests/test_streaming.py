@@ -124,3 +124,7 @@ def test_monthly_stream_reads_customers_once(spark, scratch_dir):
 
 def test_top_customer_stream_reads_customers_once(spark, scratch_dir):
     check_stream(spark, scratch_dir, ostream.stream_top_customers_30d, kpis.top_customers_30d)
+
+
+def test_regional_stream_reads_customers_once(spark, scratch_dir):
+    check_stream(spark, scratch_dir, ostream.stream_regional_revenue, lambda lines, customers: kpis.regional_revenue(lines))
