@@ -30,7 +30,7 @@ ORDER BY orders DESC, customer_id
 SQL_MONTHLY_TRENDS = """
 WITH dated AS (
   SELECT date_format(order_date_time, 'yyyy-MM') AS month, order_id, total_amount FROM silver_orders)
-SELECT month, count(DISTINCT order_id) AS total_orders, sum(total_amount) AS total_revenue
+SELECT month, count(DISTINCT order_id) AS total_orders, CAST(sum(total_amount) AS DECIMAL(28,4)) AS total_revenue
 FROM dated GROUP BY month ORDER BY month
 """
 
