@@ -86,3 +86,11 @@ def test_timestamps(spark):
         None,
         None,
     ]
+
+
+def test_only_white_space_around_numbers_and_times_is_forgiven(spark):
+    numbers = ["12", " 12", "12\n", " 12 ", "12\x00", "1 2", "", None]
+    assert one_col(spark, numbers, parse_decimal) == [Decimal("12.0000")] * 4 + [None] * 4
+    times = ["2025-01-01 10:00:00", "2025-01-01T10:00:00Z\n", "\xa02025-01-01 10:00:00 ", "2025-01-01 10:00:00\x00", "", None]
+    parsed = one_col(spark, times, lambda c: F.unix_seconds(parse_utc_timestamp(c)))
+    assert parsed == [1735725600] * 3 + [None] * 3
