@@ -128,3 +128,15 @@ def test_top_customer_stream_reads_customers_once(spark, scratch_dir):
 
 def test_regional_stream_reads_customers_once(spark, scratch_dir):
     check_stream(spark, scratch_dir, ostream.stream_regional_revenue, lambda lines, customers: kpis.regional_revenue(lines))
+
+
+def test_regional_stream_keeps_sums_per_batch_across_restarts(spark, scratch_dir):
+    landing, out, now = f"{scratch_dir}/landing", f"{scratch_dir}/out", time.time()
+    customers, _ = two_holders(spark)
+    for day in [1, 2]:
+        land(spark, landing, f"d{day}", extract(day, 5), ORDER_SCHEMA, now - 100 + day)
+        result = ostream.stream_regional_revenue(spark, landing, customers, out, AS_OF, files_per_batch=1)
+    # Each extract: phones 0 and 1 spend 10 + 13 and 11 + 14; West holds both, East only the first.
+    assert [(r["region"], int(r["regional_revenue"])) for r in result.collect()] == [("West", 96), ("East", 46)]
+    stored = ostream.BatchLog(spark, f"{out}/regional_sums").read(ostream.REGION_LOG_SCHEMA)
+    assert sorted((r["region"], int(r["regional_revenue"])) for r in stored.collect()) == [("East", 23)] * 2 + [("West", 48)] * 2
