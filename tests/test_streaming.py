@@ -140,3 +140,16 @@ def test_regional_stream_keeps_sums_per_batch_across_restarts(spark, scratch_dir
     assert [(r["region"], int(r["regional_revenue"])) for r in result.collect()] == [("West", 96), ("East", 46)]
     stored = ostream.BatchLog(spark, f"{out}/regional_sums").read(ostream.REGION_LOG_SCHEMA)
     assert sorted((r["region"], int(r["regional_revenue"])) for r in stored.collect()) == [("East", 23)] * 2 + [("West", 48)] * 2
+
+
+def test_extract_without_a_usable_line_is_applied(spark, scratch_dir):
+    landing, now = f"{scratch_dir}/landing", time.time()
+    customers, _ = two_holders(spark)
+    # A line made up for the test: its order total is no number.
+    bad = [("O9", "1000000000", "2025-10-09 10:00:00", "S", "1", "none", "orders_20251009.xml", 0)]
+    land(spark, landing, "d9", bad, ORDER_SCHEMA, now - 100)
+    land(spark, landing, "d1", extract(1, 5), ORDER_SCHEMA, now - 50)
+    for stream, log in [(ostream.stream_monthly_trends, "monthly_lines"), (ostream.stream_top_customers_30d, "top_lines")]:
+        assert stream(spark, landing, customers, f"{scratch_dir}/out", AS_OF, files_per_batch=1).count() > 0
+        applied = ostream.applied_extracts(spark, f"{scratch_dir}/out/{log}").orderBy("batch").collect()
+        assert [r["extracts"] for r in applied] == [["orders_20251009.xml"], ["orders_20251001.xml"]]

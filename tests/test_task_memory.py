@@ -44,3 +44,8 @@ def test_repeated_lines_are_dealt_by_position_before_they_are_dropped(spark, dat
     df = jobs.calendar_features(spark, data_dir)
     assert df.count() == 200
     assert "SortAggregate" not in final_plan(df)
+
+
+def test_customer_fields_that_nobody_reads_are_not_cleaned(spark, data_dir):
+    plan = jobs.clean_customers(spark, data_dir).select("mobile_number")._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" in plan and "upper(" not in plan
