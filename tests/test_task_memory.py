@@ -6,6 +6,7 @@ import pytest
 from helpers import CUSTOMER_SCHEMA, ORDER_SCHEMA
 
 from tallystack.plans import jobs
+from tallystack.streaming.orders import with_holders
 
 
 @pytest.fixture
@@ -49,3 +50,11 @@ def test_repeated_lines_are_dealt_by_position_before_they_are_dropped(spark, dat
 def test_customer_fields_that_nobody_reads_are_not_cleaned(spark, data_dir):
     plan = jobs.clean_customers(spark, data_dir).select("mobile_number")._jdf.queryExecution().optimizedPlan().toString()
     assert "regexp_replace" in plan and "upper(" not in plan
+
+
+def test_top_phones_are_named_without_shuffling_all_customers(spark, no_broadcast):
+    top = spark.createDataFrame([("1", 5), ("2", 4)], "mobile_number string, recent_spend int")
+    names = spark.createDataFrame([("1", "C1"), ("1", "C2"), ("3", "C3")], "mobile_number string, customer_id string")
+    named = with_holders(top, names)
+    assert sorted(map(tuple, named.collect()), key=str) == [("1", 5, "C1"), ("1", 5, "C2"), ("2", 4, None)]
+    assert "BroadcastHashJoin [mobile_number" in final_plan(named) and "LeftSemi" in final_plan(named)
