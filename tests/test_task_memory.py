@@ -41,6 +41,11 @@ def test_lines_are_not_sorted_for_the_customer_join(spark, data_dir, no_broadcas
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_lines_are_shuffled_for_the_customer_join_before_labels_are_added(spark, data_dir, no_broadcast):
+    above, join, below = jobs.enrich_orders(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString().partition("Join LeftOuter")
+    assert join and "order_week" in above and "order_week" not in below and "time_of_day" not in below
+
+
 def test_repeated_lines_are_dealt_by_position_before_they_are_dropped(spark, data_dir):
     df = jobs.calendar_features(spark, data_dir)
     assert df.count() == 200
