@@ -12,7 +12,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,42 +97,35 @@ def silver_layer(run: LayerRun) -> Committed:
     change the rows. Source columns beyond the required ones become columns
     of the silver tables under their cleaned names.
     """
-    store = run.store
-    raw_c = store.read("bronze", "customers")
-    raw_o = store.read("bronze", "orders")
-    # The cleaned tables feed the statistics, the checks and the silver tables;
-    # they are kept (memory, spilling to disk) for this layer only.
-    clean_c = clean.clean_customers(raw_c).persist(StorageLevel.MEMORY_AND_DISK)
-    clean_o = clean.clean_orders(raw_o, run.as_of).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _store_silver(run, raw_c, raw_o, clean_c, clean_o)
-    finally:
-        clean_c.unpersist()
-        clean_o.unpersist()
-
-
-def _store_silver(run: LayerRun, raw_c: DataFrame, raw_o: DataFrame, clean_c: DataFrame, clean_o: DataFrame) -> Committed:
     store = run.store
     attempt = new_attempt_id()
     started = time.time()
+    raw_c = store.read("bronze", "customers")
+    raw_o = store.read("bronze", "orders")
     extras_c, extras_o = clean.extra_column_names(raw_c), clean.extra_column_names(raw_o)
-    checks = quality.validate_customers(clean_c).unionByName(quality.validate_orders(clean_o, run.as_of))
-    counts = store.write_many(
-        {
-            "cleaning_stats": clean.cleaning_stats_from(raw_c, raw_o, clean_c, clean_o),
-            "checks": checks,
-            "customers": clean.with_extra_columns(enrich.enrich_customers(clean_c), extras_c),
-        },
-        "silver",
-        attempt,
+    silver_c = clean.with_extra_columns(enrich.enrich_customers(clean.clean_customers(raw_c)), extras_c)
+    counts = {"customers": store.write(silver_c, "silver", "customers", attempt)}
+    stored_customers = store.spark.read.parquet(store.dataset_path("silver", "customers", attempt))
+    # Order lines are cleaned once for the checks and once for the silver table: keeping all of them in between
+    # costs more than cleaning the few checked columns again, and more memory than a cluster may have.
+    checked_o = clean.clean_orders(raw_o, run.as_of, [*quality.ORDER_REQUIRED, "sku_count"])
+    silver_o = enrich.enrich_orders(clean.clean_orders(raw_o, run.as_of), stored_customers)
+    counts.update(
+        store.write_many(
+            {
+                "checks": quality.validate_customers(stored_customers).unionByName(quality.validate_orders(checked_o, run.as_of)),
+                "orders": clean.with_extra_columns(silver_o, extras_o),
+            },
+            "silver",
+            attempt,
+        )
     )
     stored_checks = store.spark.read.parquet(store.dataset_path("silver", "checks", attempt))
-    stored_customers = store.spark.read.parquet(store.dataset_path("silver", "customers", attempt))
     counts.update(
         store.write_many(
             {
+                "cleaning_stats": clean.cleaning_stats_from(raw_c, raw_o, stored_checks),
                 "validation_summary": quality.validation_summary(stored_checks),
-                "orders": clean.with_extra_columns(enrich.enrich_orders(clean_o, stored_customers), extras_o),
             },
             "silver",
             attempt,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from helpers import customers, orders
 
 from tallystack.plans import layers
@@ -56,6 +57,15 @@ def test_full_run_and_resume_match(spark, scratch_dir):
     assert stopped.committed("gold").attempt == gold_attempt
 
 
+def test_silver_layer_keeps_no_table_in_memory(spark, scratch_dir, monkeypatch):
+    c, o = raw(spark)
+    monkeypatch.setattr(type(o), "persist", lambda *args: pytest.fail("a whole table is kept in memory"))
+    store = RunStore(spark, scratch_dir, "lean")
+    layers.run_layers(layers.LayerRun(store, AS_OF), c, o, stop_after="silver")
+    report = {r["dataset"]: (r["initial_records"], r["final_records"], r["records_removed"]) for r in layers.silver_report(store).collect()}
+    assert report == {"customers": (3, 3, 0), "orders": (4, 3, 1)}
+
+
 def test_reconciliation_and_sql_tables(spark, scratch_dir):
     c, o = raw(spark)
     # A session view left by an ad-hoc query must not shadow the stored tables.
